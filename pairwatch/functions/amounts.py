@@ -2,8 +2,10 @@
 
 Amounts are unsigned integers of up to 256 bits.  They travel as decimal digit
 strings because ``decimal(38,0)`` holds only about 126 bits.  Everything here
-is a built-in Spark expression, except :func:`exact_relative_change`, which
-needs exact big-integer division and runs as an Arrow-batched pandas UDF.
+is a built-in Spark expression, except two Arrow-batched pandas UDFs that need
+Python's exact big integers: :func:`wide_hex_to_decimal` (only for the rare
+words wider than 120 bits, on a filtered branch) and
+:func:`exact_relative_change` (the exact ratio behind a tax percentage).
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 DIGITS = r"^[0-9]+$"
@@ -36,7 +39,7 @@ def scaled_double(digits: Column, exponent) -> Column:
     rounds once and correctly however many digits there are.
     """
     exp = exponent if isinstance(exponent, Column) else F.lit(int(exponent))
-    return F.try_cast(F.concat(digits, F.lit("E"), exp.cast("string")), "double")
+    return F.concat(digits, F.lit("E"), exp.cast("string")).try_cast("double")
 
 
 def numeric_order_key(digits: Column) -> Column:
@@ -45,36 +48,34 @@ def numeric_order_key(digits: Column) -> Column:
     return F.struct(F.length(stripped).alias("len"), stripped.alias("digits"))
 
 
-# A 64-digit hex word is split into eight 32-bit pieces; piece i is worth
-# 2**(32*i).  Each power is written in base 10**15 so that every partial
-# product and column sum fits a decimal(38,0) and every carry a bigint.
-_PIECES = 8
-_LIMBS = 6
-_BASE = 10**15
-_POWERS = [[(2 ** (32 * i) // _BASE**j) % _BASE for j in range(_LIMBS)] for i in range(_PIECES)]
+# Hex words of at most 30 significant digits (120 bits) are two 15-digit limbs,
+# combined exactly in decimal(38,0); wider words take the Python branch.
+_LIMB_HEX = 15
+NARROW_HEX_DIGITS = 2 * _LIMB_HEX
+
+
+def significant_hex(word: Column) -> Column:
+    return F.regexp_replace(word, r"^0+", "")
+
+
+def fits_decimal(word: Column) -> Column:
+    """True when a hex word's value has at most 120 bits."""
+    return F.length(significant_hex(word)) <= NARROW_HEX_DIGITS
 
 
 def hex_word_to_decimal(word: Column) -> Column:
-    """Exact decimal digit string of a 64-hex-digit unsigned word (no leading zeros)."""
-    pieces = [
-        F.conv(F.substring(word, 1 + 8 * (_PIECES - 1 - i), 8), 16, 10).cast("decimal(10,0)")
-        for i in range(_PIECES)
-    ]
-    limbs = []
-    carry = F.lit(0).cast("decimal(20,0)")
-    for j in range(_LIMBS):
-        total = carry
-        for i in range(_PIECES):
-            if _POWERS[i][j]:
-                total = total + pieces[i] * F.lit(_POWERS[i][j]).cast("decimal(16,0)")
-        total = total.cast("decimal(30,0)")
-        carry = F.floor(total / F.lit(_BASE).cast("decimal(16,0)")).cast("decimal(20,0)")
-        limbs.append((total - carry * F.lit(_BASE).cast("decimal(16,0)")).cast("decimal(16,0)"))
-    text = F.concat(
-        limbs[-1].cast("string"),
-        *[F.lpad(limb.cast("string"), 15, "0") for limb in reversed(limbs[:-1])],
-    )
-    return strip_leading_zeros(text)
+    """Exact decimal digit string of a hex word of at most 120 bits (null for wider words)."""
+    padded = F.lpad(significant_hex(word), NARROW_HEX_DIGITS, "0")
+    hi = F.conv(F.substring(padded, 1, _LIMB_HEX), 16, 10).cast("decimal(38,0)")
+    lo = F.conv(F.substring(padded, 1 + _LIMB_HEX, _LIMB_HEX), 16, 10).cast("decimal(38,0)")
+    value = (hi * F.lit(16**_LIMB_HEX).cast("decimal(38,0)") + lo).cast("decimal(38,0)")
+    return F.when(fits_decimal(word), value.cast("string"))
+
+
+@pandas_udf(T.StringType())
+def wide_hex_to_decimal(words: pd.Series) -> pd.Series:
+    """Exact decimal digit string of hex words of any width (the rare wide branch)."""
+    return pd.Series([None if w is None else str(int(w, 16)) for w in words], dtype=object)
 
 
 def hex_word_to_long(word: Column) -> Column:
@@ -86,7 +87,7 @@ def hex_word_to_long(word: Column) -> Column:
     return F.when(fits, F.conv(F.substring(word, 49, 16), 16, 10).cast("bigint"))
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def exact_relative_change(expected: pd.Series, actual: pd.Series) -> pd.Series:
     """Nearest double to ``(expected - actual) / expected`` for digit strings of any length."""
     out = []

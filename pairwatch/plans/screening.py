@@ -11,6 +11,7 @@ from pairwatch.operators import bars as B
 from pairwatch.operators import screening as S
 from pairwatch.operators import series as X
 from pairwatch.plans.common import Tables
+from pairwatch.plans.pricing import priced_ticks
 from pairwatch.plans.universe import active_pair_rows
 
 EXPLORER_PAIR_URL = "https://explorer.invalid/pair/"
@@ -139,3 +140,13 @@ def hourly_price_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_feed(spark: SparkSession, root: str) -> DataFrame:
     return B.bar_feed(B.price_bars(Tables(spark, root).ticks, "day"))
+
+
+def screen_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The screen over stored ticks plus the ticks a pricing run would append from the captured quotes."""
+    t = Tables(spark, root)
+    stored = t.ticks
+    fresh = priced_ticks(t, stored).select(*stored.columns)
+    return screen_over(active_pair_rows(t), stored.unionByName(fresh)).select(
+        "pair", "n", "verdict", "tick_rate", "pct_of_ath"
+    )
