@@ -115,3 +115,131 @@ def discover_pairs(spark: SparkSession, root: str) -> DataFrame:
 def discover_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Runs the discovery job and returns the token rows it appended."""
     return spark.read.parquet(run_discovery(spark, root)["new_tokens"])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the DataFrame plans above.
+
+EVENTS_CTE = f"""
+logs AS (
+    SELECT lower(tx_hash) AS tx_hash, block_number, lower(block_hash) AS block_hash, tx_index, observed_at,
+           unnest(logs) AS log
+    FROM receipts
+),
+creations AS (
+    SELECT tx_hash, log['log_index'] AS log_index, block_number, block_hash, tx_index,
+           '0x' || lower(right(log['topics'][2], 40)) AS token0,
+           '0x' || lower(right(log['topics'][3], 40)) AS token1,
+           '0x' || lower(substring(log['data'], 27, 40)) AS pair,
+           observed_at
+    FROM logs
+    WHERE lower(log['address']) = '{R.PAIR_FACTORY}'
+      AND len(log['topics']) >= 3
+      AND lower(log['topics'][1]) = '{R.PAIR_CREATED_TOPIC}'
+      AND regexp_matches(log['data'], '^0x[0-9a-fA-F]{{64}}')
+),
+events AS (
+    SELECT tx_hash, log_index, min(block_number) AS block_number, min(block_hash) AS block_hash,
+           min(tx_index) AS tx_index, min(token0) AS token0, min(token1) AS token1, min(pair) AS pair,
+           min(observed_at) AS observed_at
+    FROM creations GROUP BY tx_hash, log_index
+),
+pair_rows AS (
+    SELECT pair, e.token0, e.token1, e.observed_at AS start_time, CAST(NULL AS TIMESTAMP) AS end_time,
+           e.block_number, e.block_hash, e.tx_index, e.tx_hash
+    FROM (
+        SELECT pair, arg_min(struct_pack(token0, token1, observed_at, block_number, block_hash, tx_index, tx_hash),
+                             (block_number, tx_index, log_index, tx_hash)) AS e
+        FROM events GROUP BY pair
+    )
+)"""
+
+DECODE_PAIR_EVENTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT tx_hash, log_index, block_number, block_hash, tx_index, token0, token1, pair, observed_at FROM events
+"""
+
+PAIR_ROWS_FROM_EVENTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT * FROM pair_rows
+"""
+
+TOKEN_LEGS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT pair, 0 AS leg, token0 AS token, start_time, block_number, block_hash, tx_index, tx_hash FROM pair_rows
+UNION ALL
+SELECT pair, 1 AS leg, token1 AS token, start_time, block_number, block_hash, tx_index, tx_hash FROM pair_rows
+"""
+
+ENRICH_CTE = f"""
+{EVENTS_CTE},
+legs AS (
+    SELECT pair, 0 AS leg, token0 AS token FROM pair_rows
+    UNION ALL
+    SELECT pair, 1 AS leg, token1 AS token FROM pair_rows
+),
+reads AS (
+    SELECT lower(token) AS token, max(name) AS name, max(symbol) AS symbol,
+           arg_max(total_supply, (length(total_supply), total_supply)) AS total_supply,
+           max(decimals) AS decimals
+    FROM token_metadata GROUP BY lower(token)
+),
+enriched AS (
+    SELECT l.pair, l.leg, l.token, coalesce(r.name, '') AS name, coalesce(r.symbol, '') AS symbol,
+           coalesce(r.total_supply, '0') AS total_supply, coalesce(r.decimals, 0) AS decimals
+    FROM legs l LEFT JOIN reads r ON l.token = r.token
+)"""
+
+ENRICH_TOKEN_LEGS_SQL = f"""
+WITH {ENRICH_CTE}
+SELECT pair, leg, token, name, symbol, total_supply, decimals FROM enriched
+"""
+
+VALIDATE_TOKEN_RECORDS_SQL = f"""
+WITH {ENRICH_CTE}
+SELECT pair, leg, token,
+       CASE WHEN NOT regexp_matches(lower(token), '^0x[0-9a-f]{{40}}$') THEN 'bad_address'
+            WHEN length(name) > 128 THEN 'name_too_long'
+            WHEN length(symbol) > 64 THEN 'symbol_too_long' END AS violation
+FROM enriched
+"""
+
+VALIDATE_PAIR_RECORDS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT pair,
+       CASE WHEN NOT (regexp_matches(pair, '^0x[0-9a-f]{{40}}$') AND regexp_matches(token0, '^0x[0-9a-f]{{40}}$')
+                      AND regexp_matches(token1, '^0x[0-9a-f]{{40}}$')) THEN 'bad_address'
+            WHEN NOT (regexp_matches(tx_hash, '^0x[0-9a-f]{{64}}$') AND regexp_matches(block_hash, '^0x[0-9a-f]{{64}}$'))
+                 THEN 'bad_hash'
+            WHEN token0 = token1 THEN 'same_legs' END AS violation
+FROM pair_rows
+"""
+
+MARK_KNOWN_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT 'pair' AS kind, pair AS address, pair IN (SELECT lower(pair) FROM pairs) AS known
+FROM (SELECT DISTINCT pair FROM events)
+UNION ALL
+SELECT 'token' AS kind, token AS address, token IN (SELECT lower(token) FROM tokens) AS known
+FROM (SELECT token0 AS token FROM events UNION SELECT token1 FROM events)
+"""
+
+DISCOVER_PAIRS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT * FROM pair_rows WHERE pair NOT IN (SELECT lower(pair) FROM pairs)
+"""
+
+RESOLVE_ABIS_SQL = """
+WITH parsed AS (
+    SELECT lower(address) AS address, fetched_at,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                     AND json_extract_string(body, '$.status') IS NOT NULL
+                     AND json_extract_string(body, '$.status') <> '0'
+                     AND json_type(body, '$.result') = 'VARCHAR'
+                THEN json_extract_string(body, '$.result') END AS abi
+    FROM abi_responses
+)
+SELECT address, max_by(abi, (fetched_at, abi)) FILTER (WHERE abi IS NOT NULL) AS abi,
+       count(abi) > 0 AS from_explorer
+FROM parsed GROUP BY address
+"""

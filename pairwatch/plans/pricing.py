@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pairwatch.operators import pricing as Q
 from pairwatch.plans.common import Tables, run_dir
-from pairwatch.plans.universe import quotable_legs
+from pairwatch.plans.universe import ACTIVE_CTE, quotable_legs
 from pairwatch.sources.tables import append_partitioned, read_snapshot, write_snapshot
 
 RAW_COLUMNS = ["ts", "pair", "target_token", "quote_token", "amount_raw", "price_quote"]
@@ -88,3 +88,95 @@ def record_ticks(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "pricing")
     paths = record(spark, t, t.ticks, f"{out}/appended_ticks", out)
     return read_snapshot(spark, paths["ticks"], "ticks").select(*TICK_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the DataFrame plans above.
+
+QUOTES_CTE = """
+qc AS (
+    SELECT ts, lower(pair) AS pair,
+           max_by(struct_pack(ok := amounts IS NOT NULL AND len(amounts) >= 2 AND error IS NULL,
+                              out := amounts[2], error := error),
+                  (amounts IS NOT NULL AND len(amounts) >= 2 AND error IS NULL, amounts[2], error)) AS q
+    FROM quotes GROUP BY ts, lower(pair)
+),
+cq AS (SELECT ts, pair, q.ok AS ok, q.out AS amount_raw, q.error AS error FROM qc)"""
+
+QUOTE_STATUS_SQL = f"""
+WITH {QUOTES_CTE}
+SELECT ts, pair,
+       CASE WHEN ok THEN 'ok'
+            WHEN contains(error, 'INSUFFICIENT_LIQUIDITY') THEN 'no_liquidity'
+            WHEN error IS NOT NULL THEN 'failed'
+            ELSE 'malformed' END AS status,
+       error
+FROM cq
+"""
+
+RAW_CTE = (
+    QUOTES_CTE
+    + """,
+raw AS (
+    SELECT cq.ts, cq.pair, l.target_token, l.quote_token, cq.amount_raw,
+           CAST(cq.amount_raw || 'E-18' AS DOUBLE) AS price_quote, l.token0
+    FROM cq JOIN (
+        SELECT pair,
+               CASE WHEN q0 IS NOT NULL THEN token1 ELSE token0 END AS target_token,
+               CASE WHEN q0 IS NOT NULL THEN token0 ELSE token1 END AS quote_token,
+               token0
+        FROM (
+            SELECT a.pair, a.token0, a.token1, q0.symbol AS q0, q1.symbol AS q1
+            FROM active a LEFT JOIN qa q0 ON a.token0 = q0.token LEFT JOIN qa q1 ON a.token1 = q1.token
+        ) WHERE q0 IS NOT NULL OR q1 IS NOT NULL
+    ) l ON cq.pair = l.pair
+    WHERE cq.ok
+)"""
+)
+
+RAW_PRICES_SQL = f"""
+WITH {ACTIVE_CTE}, {RAW_CTE}
+SELECT ts, pair, target_token, quote_token, amount_raw, price_quote FROM raw
+"""
+
+RATES_CTE = """
+sweeps AS (SELECT DISTINCT ts FROM quotes),
+good AS (
+    SELECT DISTINCT r.ts, lower(r.quote_token) AS token, CAST(r.amount_raw || 'E-18' AS DOUBLE) AS rate
+    FROM rate_quotes r WHERE r.amount_raw IS NOT NULL
+),
+timeline AS (
+    SELECT s.ts, qa.symbol AS quote_symbol, qa.token AS quote_token,
+           CASE WHEN qa.symbol = 'USDT' THEN 1.0
+                ELSE (SELECT arg_max(g.rate, g.ts) FROM good g WHERE g.token = qa.token AND g.ts <= s.ts) END AS rate
+    FROM sweeps s CROSS JOIN qa
+)"""
+
+RATE_TIMELINE_SQL = f"""
+WITH qa AS (SELECT symbol, lower(token) AS token FROM quote_assets), {RATES_CTE}
+SELECT ts, quote_symbol, quote_token, rate FROM timeline
+"""
+
+USDT_PRICES_SQL = f"""
+WITH {ACTIVE_CTE}, {RAW_CTE}, {RATES_CTE}
+SELECT raw.ts, raw.pair, target_token, raw.quote_token, amount_raw, price_quote, price_quote * t.rate AS price_usdt
+FROM raw JOIN timeline t ON raw.ts = t.ts AND raw.quote_token = t.quote_token
+WHERE t.rate IS NOT NULL
+"""
+
+CHANGED_QUOTES_FIRST_SQL = f"""
+WITH {ACTIVE_CTE}, {RAW_CTE},
+base AS (
+    SELECT pair, min(ts) AS base_ts, arg_min(amount_raw, ts) AS base_amount
+    FROM raw WHERE NOT regexp_matches(amount_raw, '^0+$') GROUP BY pair
+)
+SELECT r.ts, r.pair, r.amount_raw, r.price_quote
+FROM raw r LEFT JOIN base b ON r.pair = b.pair
+WHERE NOT (b.base_ts IS NOT NULL AND r.ts > b.base_ts AND r.amount_raw = b.base_amount)
+"""
+
+CHANGED_QUOTES_PREVIOUS_SQL = f"""
+WITH {ACTIVE_CTE}, {RAW_CTE},
+w AS (SELECT *, lag(amount_raw) OVER (PARTITION BY pair ORDER BY ts) AS prev FROM raw)
+SELECT ts, pair, amount_raw, price_quote FROM w WHERE prev IS NULL OR amount_raw <> prev
+"""

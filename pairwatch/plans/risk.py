@@ -128,3 +128,20 @@ def active_pairs_after_risk(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     flags = spark.read.parquet(run_risk(spark, root)["risk_flags"])
     return U.active_pairs(t.pairs, flags, t.activity_flags).select("pair", "token0", "token1", "start_time")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the DataFrame plans above.
+
+CLASSIFY_PROBE_ERRORS_SQL = """
+WITH p AS (SELECT DISTINCT ON (probe_seq) probe_seq, lower(token) AS token, error FROM probe_responses),
+c AS (
+    SELECT probe_seq, token,
+           CASE WHEN contains(error, 'TRANSFER_FROM_FAILED') THEN 503
+                WHEN contains(error, 'INSUFFICIENT_LIQUIDITY') THEN 502
+                WHEN contains(error, 'TRANSFER_FAILED') THEN 102
+                WHEN contains(error, 'execution reverted') THEN 104 END AS reason
+    FROM p WHERE error IS NOT NULL
+)
+SELECT probe_seq, token, reason, reason >= 500 AS to_filter FROM c WHERE reason IS NOT NULL
+"""

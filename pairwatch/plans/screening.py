@@ -12,7 +12,7 @@ from pairwatch.operators import screening as S
 from pairwatch.operators import series as X
 from pairwatch.plans.common import Tables
 from pairwatch.plans.pricing import priced_ticks
-from pairwatch.plans.universe import active_pair_rows
+from pairwatch.plans.universe import ACTIVE_CTE, active_pair_rows
 
 EXPLORER_PAIR_URL = "https://explorer.invalid/pair/"
 WINDOW_FROM = datetime(2026, 11, 5, tzinfo=timezone.utc)
@@ -81,7 +81,10 @@ def active_history(t: Tables) -> DataFrame:
 
 
 def pair_price_history(spark: SparkSession, root: str) -> DataFrame:
-    return active_history(Tables(spark, root))
+    """The full stored history of every active pair."""
+    return active_history(Tables(spark, root)).select(
+        "ts", "pair", "price_quote", "price_usdt", "target_token", "quote_token"
+    )
 
 
 def pair_price_window(
@@ -150,3 +153,173 @@ def screen_latest(spark: SparkSession, root: str) -> DataFrame:
     return screen_over(active_pair_rows(t), stored.unionByName(fresh)).select(
         "pair", "n", "verdict", "tick_rate", "pct_of_ath"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the DataFrame plans above.
+
+SERIES_CTE = """
+s AS (
+    SELECT lower(pair) AS pair, ts, price_quote AS p, price_usdt, lower(target_token) AS target_token,
+           row_number() OVER (PARTITION BY lower(pair) ORDER BY ts, price_quote) - 1 AS i,
+           count(*) OVER (PARTITION BY lower(pair)) AS n
+    FROM ticks
+),
+f0 AS (
+    SELECT pair, max(n) AS n, max(p) AS ath, min(ts) AS first_ts, max(ts) AS last_ts,
+           avg(p) FILTER (WHERE i >= n // 10) AS base_mean,
+           min(p) FILTER (WHERE i >= n // 10) AS base_min,
+           max(p) FILTER (WHERE i >= n // 10) AS base_max,
+           avg(p) FILTER (WHERE i >= n // 2) AS half_mean,
+           var_pop(p) FILTER (WHERE i >= n // 2) AS half_var,
+           min(p) FILTER (WHERE i >= n // 2) AS half_min,
+           max(p) FILTER (WHERE i >= n // 2) AS half_max,
+           avg(p) FILTER (WHERE i >= (3 * n) // 4) AS quarter_mean,
+           avg(p) FILTER (WHERE i >= (9 * n) // 10) AS tenth_mean,
+           avg(p) FILTER (WHERE i < greatest(1, n // 10)) AS head_mean
+    FROM s GROUP BY pair
+),
+f AS (
+    SELECT f0.*,
+           (SELECT min(s.ts) FROM s WHERE s.pair = f0.pair AND s.p = f0.ath) AS ath_ts,
+           (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS lifespan_seconds,
+           floor((epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 / 3600.0)::BIGINT AS whole_hours,
+           100.0 * half_var / nullif(half_mean, 0) AS dispersion,
+           100.0 * sqrt(half_var) / nullif(half_mean, 0) AS dispersion_cv,
+           100.0 * quarter_mean / nullif(ath, 0) AS pct_of_ath,
+           (quarter_mean - ath) / nullif(ath, 0) AS ath_change
+    FROM f0
+),
+feat AS (
+    SELECT f.*, n / nullif(whole_hours, 0) AS tick_rate,
+           (epoch_us(ath_ts) - epoch_us(first_ts)) / 1e6 AS seconds_to_ath
+    FROM f
+)"""
+
+INDEXED_TICKS_SQL = f"""
+WITH {SERIES_CTE}
+SELECT pair, i, ts, p AS price_quote, n FROM s
+"""
+
+ALL_TIME_HIGHS_SQL = f"""
+WITH {SERIES_CTE}
+SELECT pair, ath, ath_ts, first_ts, seconds_to_ath FROM feat
+"""
+
+SERIES_SPAN_SQL = f"""
+WITH {SERIES_CTE}
+SELECT pair, n, first_ts, last_ts, lifespan_seconds, whole_hours, tick_rate FROM feat
+"""
+
+TAIL_STATS_SQL = f"""
+WITH {SERIES_CTE}
+SELECT pair, n, base_mean, half_mean, quarter_mean, tenth_mean, half_var, dispersion, pct_of_ath, ath_change FROM feat
+"""
+
+
+def _screen_sql(trend: str = "literal", dispersion: str = "dispersion", cols: str = "*") -> str:
+    trending = (
+        "base_mean <= tenth_mean OR base_min = base_max" if trend == "literal" else "head_mean > tenth_mean"
+    )
+    return f"""
+WITH {SERIES_CTE}, {ACTIVE_CTE},
+scr AS (
+    SELECT a.pair, coalesce(feat.n, 0)::BIGINT AS n,
+           CASE
+             WHEN coalesce(feat.n, 0) = 0 THEN 'no_ticks'
+             WHEN {trending} THEN 'trend'
+             WHEN whole_hours = 0 OR tick_rate < {MIN_RATE_SQL} THEN 'low_activity'
+             WHEN half_min = half_max THEN 'flat'
+             WHEN {dispersion} IS NULL OR {dispersion} < {MIN_DISPERSION_SQL} THEN 'low_dispersion'
+             WHEN pct_of_ath IS NULL OR pct_of_ath < {MIN_PCT_SQL} THEN 'collapsed'
+             ELSE 'pass'
+           END AS verdict,
+           base_mean, tenth_mean, tick_rate, {dispersion} AS dispersion, pct_of_ath, seconds_to_ath, lifespan_seconds
+    FROM active a LEFT JOIN feat ON a.pair = feat.pair
+)
+SELECT {cols} FROM scr
+"""
+
+
+MIN_RATE_SQL = "10.0"
+MIN_DISPERSION_SQL = "1.0"
+MIN_PCT_SQL = "10.0"
+
+SCREEN_PAIRS_SQL = _screen_sql()
+SCREEN_PAIRS_DECLINING_SQL = _screen_sql(trend="declining", cols="pair, n, verdict")
+SCREEN_PAIRS_CV_SQL = _screen_sql(dispersion="dispersion_cv", cols="pair, n, verdict, dispersion")
+SCREEN_FUNNEL_SQL = SCREEN_PAIRS_SQL.replace(
+    "SELECT * FROM scr", "SELECT verdict, count(*)::BIGINT AS pair_count FROM scr GROUP BY verdict"
+)
+SCREEN_HIT_RATE_SQL = SCREEN_PAIRS_SQL.replace(
+    "SELECT * FROM scr",
+    "SELECT count(*)::BIGINT AS active_pairs, count_if(verdict = 'pass')::BIGINT AS passed, "
+    "100.0 * count_if(verdict = 'pass') / nullif(count(*), 0) AS pct_passed FROM scr",
+)
+MEAN_LIFESPAN_SQL = SCREEN_PAIRS_SQL.replace(
+    "SELECT * FROM scr",
+    "SELECT count_if(n > 0)::BIGINT AS pairs, avg(lifespan_seconds / 3600.0) FILTER (WHERE n > 0) AS mean_lifespan_h FROM scr",
+)
+ATH_TIMING_STATS_SQL = SCREEN_PAIRS_SQL.replace(
+    "SELECT * FROM scr",
+    """SELECT count_if(n > 0)::BIGINT AS all_pairs,
+       CASE WHEN count_if(n > 0) >= 2 THEN avg(seconds_to_ath / 3600.0) FILTER (WHERE n > 0) END AS all_mean_h,
+       CASE WHEN count_if(n > 0) >= 2 THEN stddev_samp(seconds_to_ath / 3600.0) FILTER (WHERE n > 0) END AS all_std_h,
+       count_if(verdict = 'trend')::BIGINT AS trend_pairs,
+       CASE WHEN count_if(verdict = 'trend') >= 2 THEN avg(seconds_to_ath / 3600.0) FILTER (WHERE verdict = 'trend') END AS trend_mean_h,
+       CASE WHEN count_if(verdict = 'trend') >= 2 THEN stddev_samp(seconds_to_ath / 3600.0) FILTER (WHERE verdict = 'trend') END AS trend_std_h
+FROM scr""",
+)
+
+TICK_COUNTS_SQL = """
+SELECT lower(pair) AS pair, count(*)::BIGINT AS tick_count FROM ticks GROUP BY lower(pair)
+"""
+
+BUSIEST_PAIRS_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY count(*) DESC, lower(pair))::INTEGER AS rank,
+           lower(pair) AS pair, count(*)::BIGINT AS tick_count
+    FROM ticks GROUP BY lower(pair)
+) WHERE rank <= 100
+"""
+
+PAIR_PRICE_HISTORY_SQL = f"""
+WITH {ACTIVE_CTE}
+SELECT ts, lower(pair) AS pair, price_quote, price_usdt, lower(target_token) AS target_token,
+       lower(quote_token) AS quote_token
+FROM ticks WHERE lower(pair) IN (SELECT pair FROM active)
+"""
+
+PAIR_PRICE_WINDOW_SQL = f"""
+WITH {ACTIVE_CTE}
+SELECT ts, lower(pair) AS pair, price_quote, price_usdt
+FROM ticks WHERE lower(pair) IN (SELECT pair FROM active)
+  AND ts >= TIMESTAMP '2026-11-05 00:00:00' AND ts < TIMESTAMP '2026-11-06 00:00:00'
+"""
+
+BARS_CTE = """
+b AS (
+    SELECT lower(pair) AS pair, ts, price_quote AS p,
+           CAST(ts AS DATE) AS day, date_trunc('hour', ts) AS bar_start
+    FROM ticks
+)"""
+
+DAILY_PRICE_BARS_SQL = f"""
+WITH {BARS_CTE}
+SELECT pair, day, arg_min(p, (ts, p)) AS open, max(p) AS high, min(p) AS low,
+       arg_max(p, (ts, p)) AS close, count(*)::BIGINT AS tick_count
+FROM b GROUP BY pair, day
+"""
+
+HOURLY_PRICE_BARS_SQL = f"""
+WITH {BARS_CTE}
+SELECT pair, bar_start, arg_min(p, (ts, p)) AS open, max(p) AS high, min(p) AS low,
+       arg_max(p, (ts, p)) AS close, count(*)::BIGINT AS tick_count
+FROM b GROUP BY pair, bar_start
+"""
+
+NTH_HIT_SERIES_SQL = SCREEN_PAIRS_SQL.replace(
+    "SELECT * FROM scr",
+    """, hit AS (SELECT pair FROM scr WHERE verdict = 'pass' ORDER BY pair LIMIT 1 OFFSET 2)
+SELECT lower(t.pair) AS pair, t.ts, t.price_quote, t.price_usdt FROM ticks t WHERE lower(t.pair) IN (SELECT pair FROM hit)""",
+)

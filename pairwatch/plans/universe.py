@@ -94,3 +94,105 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the DataFrame plans above.
+
+BLOCKED_CTE = """
+blocked AS (
+    SELECT lower(token) AS token FROM risk_flags WHERE to_filter
+    UNION
+    SELECT lower(token) AS token FROM activity_flags WHERE to_filter
+)"""
+
+ACTIVE_CTE = (
+    BLOCKED_CTE
+    + """,
+active AS (
+    SELECT lower(pair) AS pair, lower(token0) AS token0, lower(token1) AS token1,
+           start_time, end_time, block_number, block_hash, tx_index, tx_hash
+    FROM pairs
+    WHERE lower(token0) NOT IN (SELECT token FROM blocked)
+      AND lower(token1) NOT IN (SELECT token FROM blocked)
+),
+qa AS (SELECT symbol, lower(token) AS token FROM quote_assets)"""
+)
+
+ACTIVE_PAIRS_SQL = f"""
+WITH {ACTIVE_CTE}
+SELECT pair, token0, token1, start_time, block_number, tx_index, tx_hash FROM active
+"""
+
+ACTIVE_TOKENS_SQL = f"""
+WITH {BLOCKED_CTE}
+SELECT lower(token) AS token, name, symbol, decimals, total_supply, block_number
+FROM tokens WHERE lower(token) NOT IN (SELECT token FROM blocked)
+"""
+
+BLOCKED_TOKENS_SQL = f"""
+WITH {BLOCKED_CTE}
+SELECT token FROM blocked
+"""
+
+LOOKUP_PAIRS_SQL = """
+SELECT lower(pair) AS pair, lower(token0) AS token0, lower(token1) AS token1, start_time, block_number
+FROM pairs WHERE lower(pair) IN (SELECT lower(pair) FROM quotes)
+"""
+
+LOOKUP_TOKENS_SQL = """
+SELECT lower(token) AS token, name, symbol, decimals, total_supply
+FROM tokens WHERE lower(token) IN (SELECT lower(token) FROM probe_responses)
+"""
+
+RISK_FLAG_STATS_SQL = """
+SELECT to_filter, reason, count(*)::BIGINT AS token_count,
+       100.0 * count(*) / (SELECT count(*) FROM risk_flags) AS pct_of_total
+FROM risk_flags GROUP BY to_filter, reason
+ORDER BY pct_of_total DESC, reason ASC, to_filter ASC
+"""
+
+LEGS_CTE = (
+    ACTIVE_CTE
+    + """,
+legs AS (
+    SELECT p.pair, lower(p.token0) AS token0, lower(p.token1) AS token1, q0.symbol AS q0, q1.symbol AS q1
+    FROM pairs p
+    LEFT JOIN qa q0 ON lower(p.token0) = q0.token
+    LEFT JOIN qa q1 ON lower(p.token1) = q1.token
+)"""
+)
+
+PRICING_LEGS_SQL = f"""
+WITH {LEGS_CTE}
+SELECT lower(pair) AS pair,
+       CASE WHEN q0 IS NOT NULL THEN token1 ELSE token0 END AS target_token,
+       CASE WHEN q0 IS NOT NULL THEN token0 ELSE token1 END AS quote_token,
+       coalesce(q0, q1) AS quote_symbol
+FROM legs WHERE q0 IS NOT NULL OR q1 IS NOT NULL
+"""
+
+RISK_TARGETS_SQL = f"""
+WITH {LEGS_CTE}
+SELECT lower(pair) AS pair,
+       CASE WHEN q0 IS NOT NULL THEN token1 ELSE token0 END AS target_token,
+       coalesce(q0, q1) AS quote_symbol
+FROM legs WHERE (q0 IS NOT NULL) <> (q1 IS NOT NULL)
+"""
+
+QUOTE_ASSET_NAMES_SQL = f"""
+WITH {LEGS_CTE}
+SELECT lower(pair) AS pair, coalesce(q0, q1) AS quote_symbol FROM legs
+"""
+
+UNQUOTABLE_PAIRS_SQL = f"""
+WITH {ACTIVE_CTE}
+SELECT pair, token0, token1, 2 AS reason FROM active
+WHERE token0 NOT IN (SELECT token FROM qa) AND token1 NOT IN (SELECT token FROM qa)
+"""
+
+QUOTABLE_PAIRS_SQL = f"""
+WITH {ACTIVE_CTE}
+SELECT pair, token0, token1 FROM active
+WHERE token0 IN (SELECT token FROM qa) OR token1 IN (SELECT token FROM qa)
+"""
