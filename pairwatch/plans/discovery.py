@@ -62,7 +62,7 @@ def mark_known(spark: SparkSession, root: str) -> DataFrame:
     return R.mark_known(events(t), t.pairs, t.tokens)
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for field in SCHEMAS[name].fields:
         if field.name in df.columns:
@@ -91,10 +91,10 @@ def discover(
     paths["new_tokens"] = write_snapshot(appended_tokens, f"{out}/new_tokens")
     written_tokens = spark.read.parquet(paths["new_tokens"])
     paths["tokens"] = write_snapshot(
-        _conform(tokens, "tokens").unionByName(_conform(written_tokens, "tokens")), f"{out}/tokens"
+        conform(tokens, "tokens").unionByName(conform(written_tokens, "tokens")), f"{out}/tokens"
     )
     paths["pairs"] = write_snapshot(
-        _conform(pairs, "pairs").unionByName(_conform(written_pairs, "pairs")), f"{out}/pairs"
+        conform(pairs, "pairs").unionByName(conform(written_pairs, "pairs")), f"{out}/pairs"
     )
     legs = R.enrich_token_legs(R.token_legs(written_pairs), token_metadata)
     violations = R.validate_token_records(legs).filter(F.col("violation").isNotNull())
