@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pairwatch.functions.addresses import addr
 from pairwatch.functions.amounts import is_zero_amount, scaled_double
 from pairwatch.functions.times import utc_date
-from pairwatch.operators.universe import QUOTE_ASSET_BROADCAST_LIMIT
+from pairwatch.operators.universe import quote_asset_list
 
 QUOTE_DECIMALS = 18
 USDT = "USDT"
@@ -106,34 +106,16 @@ def raw_prices_target(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _asset_list(quote_assets: DataFrame) -> list[tuple[str, str]]:
-    rows = (
-        quote_assets.select("symbol", addr("token").alias("token"))
-        .dropDuplicates(["token"])
-        .limit(QUOTE_ASSET_BROADCAST_LIMIT + 1)
-        .collect()
-    )
-    if len(rows) > QUOTE_ASSET_BROADCAST_LIMIT:
-        raise ValueError("quote asset table is larger than expected")
-    return [(r["symbol"], r["token"]) for r in rows]
-
-
-def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame) -> DataFrame:
-    """USDT rate of every quote asset at every sweep time (column ``ts`` of ``sweeps``).
-
-    A failed refresh (null amount) is skipped, so the previous rate holds; the
-    rate is null before an asset's first good refresh; USDT is always 1.
+def _fill_rates(keys: DataFrame, rate_quotes: DataFrame, assets: list[tuple[str, str]]) -> DataFrame:
+    """USDT rate at each (ts, quote_token) key: the latest good refresh at or before ts.
 
     The backward as-of fill runs per (asset, UTC day): inside a day a running
-    ``last(ignorenulls)`` over observations and sweeps, observations first on
+    ``last(ignorenulls)`` over observations and keys, observations first on
     equal times; across days the last rate of the latest earlier day with
-    observations, from a per-(asset, day) table.
+    observations, from a small per-(asset, day) table.  USDT is always 1.
     """
-    assets = _asset_list(quote_assets)
-    symbols = F.create_map(*[x for sym, tok in assets for x in (F.lit(tok), F.lit(sym))])
     others = [tok for sym, tok in assets if sym != USDT]
     usdt = [tok for sym, tok in assets if sym == USDT]
-
     obs = (
         rate_quotes.filter(F.col("amount_raw").isNotNull())
         .select("ts", addr("quote_token").alias("quote_token"), "amount_raw")
@@ -146,14 +128,10 @@ def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataF
             F.lit(0).alias("kind"),
         )
     )
-    times = sweeps.select("ts").distinct()
-    at_sweeps = times.select(
-        "ts",
-        F.explode(F.array(*[F.lit(t) for t in others])).alias("quote_token"),
-        F.lit(None).cast("double").alias("rate"),
-        F.lit(1).alias("kind"),
+    wanted = keys.filter(F.col("quote_token").isin(others)).select(
+        "ts", "quote_token", F.lit(None).cast("double").alias("rate"), F.lit(1).alias("kind")
     )
-    both = obs.unionByName(at_sweeps).withColumn("day", utc_date(F.col("ts")))
+    both = obs.unionByName(wanted).withColumn("day", utc_date(F.col("ts")))
     in_day = Window.partitionBy("quote_token", "day").orderBy("ts", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -162,7 +140,10 @@ def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataF
     day_close = obs.withColumn("day", utc_date(F.col("ts"))).groupBy("quote_token", "day").agg(
         F.max_by("rate", "ts").alias("close")
     )
-    all_days = filled.select("quote_token", "day").distinct().unionByName(day_close.select("quote_token", "day")).distinct()
+    key_days = keys.filter(F.col("quote_token").isin(others)).select(
+        "quote_token", utc_date(F.col("ts")).alias("day")
+    ).distinct()
+    all_days = key_days.unionByName(day_close.select("quote_token", "day")).distinct()
     carried = all_days.join(day_close, ["quote_token", "day"], "left").withColumn(
         "carry",
         F.last("close", ignorenulls=True).over(
@@ -173,8 +154,30 @@ def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataF
         "ts", "quote_token", F.coalesce("day_rate", "carry").alias("rate")
     )
     if usdt:
-        priced = priced.unionByName(times.select("ts", F.lit(usdt[0]).alias("quote_token"), F.lit(1.0).alias("rate")))
-    return priced.select("ts", symbols[F.col("quote_token")].alias("quote_symbol"), "quote_token", "rate")
+        fixed = keys.filter(F.col("quote_token") == usdt[0]).select("ts", "quote_token", F.lit(1.0).alias("rate"))
+        priced = priced.unionByName(fixed)
+    return priced
+
+
+def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame) -> DataFrame:
+    """USDT rate of every quote asset at every sweep time (column ``ts`` of ``sweeps``).
+
+    A failed refresh (null amount) is skipped, so the previous rate holds; the
+    rate is null before an asset's first good refresh; USDT is always 1.
+    """
+    assets = quote_asset_list(quote_assets)
+    symbols = F.create_map(*[x for sym, tok in assets for x in (F.lit(tok), F.lit(sym))])
+    keys = sweeps.select("ts").distinct().select(
+        "ts", F.explode(F.array(*[F.lit(tok) for _, tok in assets])).alias("quote_token")
+    )
+    rates = _fill_rates(keys, rate_quotes, assets)
+    return rates.select("ts", symbols[F.col("quote_token")].alias("quote_symbol"), "quote_token", "rate")
+
+
+def rates_at(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame) -> DataFrame:
+    """USDT rates only at the (ts, quote_token) keys that ``rows`` need."""
+    keys = rows.select("ts", "quote_token").distinct()
+    return _fill_rates(keys, rate_quotes, quote_asset_list(quote_assets))
 
 
 def usdt_prices(raw: DataFrame, timeline: DataFrame) -> DataFrame:

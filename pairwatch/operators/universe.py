@@ -1,9 +1,9 @@
 """The trading universe: which pairs and tokens are active, and how each pair is priced.
 
 A token is blocked when either flag table has a row for it with ``to_filter``
-true; a pair is active when neither leg is blocked.  The blocked set is one row
-per token, so each anti-join is an equi-join that the planner can broadcast
-when its runtime size allows, and shuffle otherwise.
+true; a pair is active when neither leg is blocked.  Each leg is one equi
+anti-join against the blocking rows (no nested-loop join), which the planner
+broadcasts when its runtime size allows and shuffles otherwise.
 
 Quote assets are a handful of rows supplied by the caller; their size is
 checked before they are broadcast.
@@ -34,26 +34,48 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select(addr("token").alias("token"), *[c for c in tokens.columns if c != "token"])
 
 
-def quote_asset_table(quote_assets: DataFrame) -> DataFrame:
-    """Quote assets keyed by lower-cased token, broadcast once their row count is checked."""
-    qa = quote_assets.select(F.col("symbol").alias("quote_symbol"), addr("token").alias("qa_token")).dropDuplicates(
-        ["qa_token"]
+def quote_asset_list(quote_assets: DataFrame) -> list[tuple[str, str]]:
+    """(symbol, lower-cased token) of every quote asset; the table must stay small (checked)."""
+    rows = (
+        quote_assets.select("symbol", addr("token").alias("token"))
+        .limit(QUOTE_ASSET_BROADCAST_LIMIT + 1)
+        .collect()
     )
-    if qa.limit(QUOTE_ASSET_BROADCAST_LIMIT + 1).count() <= QUOTE_ASSET_BROADCAST_LIMIT:
-        return F.broadcast(qa)
-    return qa
+    if len(rows) > QUOTE_ASSET_BROADCAST_LIMIT:
+        raise ValueError(f"more than {QUOTE_ASSET_BROADCAST_LIMIT} quote assets")
+    seen: dict[str, str] = {}
+    for r in sorted(rows, key=lambda r: (r["token"], r["symbol"])):
+        seen.setdefault(r["token"], r["symbol"])
+    return [(sym, tok) for tok, sym in seen.items()]
 
 
-def blocked_tokens(risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:
-    """Every lower-cased token with ``to_filter`` true in either flag table, once."""
+def quote_asset_table(quote_assets: DataFrame) -> DataFrame:
+    """Quote assets keyed by lower-cased token, as a broadcast local relation.
+
+    The caller's table is read once and its size checked, so joins against it
+    add no scan or shuffle.
+    """
+    spark = quote_assets.sparkSession
+    rows = quote_asset_list(quote_assets)
+    qa = spark.createDataFrame(rows, "quote_symbol string, qa_token string")
+    return F.broadcast(qa)
+
+
+def blocking_rows(risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:
+    """Lower-cased tokens of every blocking flag row (a token may repeat; anti-joins do not care)."""
     risk = risk_flags.filter(F.col("to_filter")).select(addr("token").alias("token"))
     activity = activity_flags.filter(F.col("to_filter")).select(addr("token").alias("token"))
-    return risk.unionByName(activity).distinct()
+    return risk.unionByName(activity)
+
+
+def blocked_tokens(risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:
+    """Every lower-cased token with ``to_filter`` true in either flag table, once."""
+    return blocking_rows(risk_flags, activity_flags).distinct()
 
 
 def active_pairs(pairs: DataFrame, risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:
     """Registry pairs neither of whose legs is blocked; one equi anti-join per leg."""
-    blocked = blocked_tokens(risk_flags, activity_flags)
+    blocked = blocking_rows(risk_flags, activity_flags)
     p = normalize_pairs(pairs)
     kept = p.join(blocked.withColumnRenamed("token", "token0"), "token0", "left_anti")
     kept = kept.join(blocked.withColumnRenamed("token", "token1"), "token1", "left_anti")
@@ -61,7 +83,7 @@ def active_pairs(pairs: DataFrame, risk_flags: DataFrame, activity_flags: DataFr
 
 
 def active_tokens(tokens: DataFrame, risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:
-    blocked = blocked_tokens(risk_flags, activity_flags)
+    blocked = blocking_rows(risk_flags, activity_flags)
     t = normalize_tokens(tokens)
     return t.join(blocked, "token", "left_anti").select(*t.columns)
 

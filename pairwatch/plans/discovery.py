@@ -243,3 +243,11 @@ SELECT address, max_by(abi, (fetched_at, abi)) FILTER (WHERE abi IS NOT NULL) AS
        count(abi) > 0 AS from_explorer
 FROM parsed GROUP BY address
 """
+
+
+def discovery_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Width-rule violations of the legs of the pairs discovery would append (kept, reported)."""
+    t = Tables(spark, root)
+    fresh = R.new_pairs(R.pair_rows_from_events(events(t)), t.pairs)
+    legs = R.enrich_token_legs(R.token_legs(fresh), t.token_metadata)
+    return R.validate_token_records(legs).filter(F.col("violation").isNotNull())

@@ -8,6 +8,7 @@ partitioned by UTC day.  Quote failures never stop it: they are reported.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +53,13 @@ def rate_timeline(spark: SparkSession, root: str) -> DataFrame:
     return timeline(Tables(spark, root))
 
 
+def to_usdt(t: Tables, rows: DataFrame) -> DataFrame:
+    """Rows priced in USDT with the rate as of each row's sweep; rows with no rate yet are dropped."""
+    return Q.usdt_prices(rows, Q.rates_at(rows, t.rate_quotes, t.quote_assets))
+
+
 def usdt_prices(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return Q.usdt_prices(raw_rows(t), timeline(t)).select(*RAW_COLUMNS, "price_usdt")
+    return to_usdt(Tables(spark, root), raw_rows(Tables(spark, root))).select(*RAW_COLUMNS, "price_usdt")
 
 
 def changed_quotes_first(spark: SparkSession, root: str) -> DataFrame:
@@ -70,16 +75,25 @@ def changed_quotes_previous(spark: SparkSession, root: str) -> DataFrame:
 def priced_ticks(t: Tables, stored_ticks: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
     """The tick rows a pricing run would append, given the ticks already stored."""
     changed = Q.suppress_unchanged_first(raw_rows(t, quotes))
-    priced = Q.usdt_prices(changed, timeline(t, quotes))
+    priced = to_usdt(t, changed)
     return Q.new_ticks(priced, stored_ticks).select(*TICK_COLUMNS)
 
 
 def record(spark: SparkSession, t: Tables, stored_ticks: DataFrame, ticks_path: str, out: str) -> dict[str, str]:
-    """Appends new ticks to ``ticks_path`` (partitioned by tick_date) and reports failed quotes."""
-    fresh = priced_ticks(t, stored_ticks)
-    append_partitioned(fresh, ticks_path, ["tick_date"])
-    report = Q.failed_quote_report(Q.quote_status(Q.collapse_quotes(t.quotes)))
-    return {"ticks": ticks_path, "failed_quotes": write_snapshot(report, f"{out}/failed_quotes")}
+    """Appends new ticks to ``ticks_path`` (partitioned by tick_date) and reports failed quotes.
+
+    The collapsed quotes feed both the ticks and the failure report, so they
+    are kept (memory, then disk) for the run instead of being read twice.
+    """
+    collapsed = Q.collapse_quotes(t.quotes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw = Q.raw_prices(collapsed, quotable_legs(t))
+        fresh = Q.new_ticks(to_usdt(t, Q.suppress_unchanged_first(raw)), stored_ticks).select(*TICK_COLUMNS)
+        append_partitioned(fresh, ticks_path, ["tick_date"])
+        report = Q.failed_quote_report(Q.quote_status(collapsed))
+        return {"ticks": ticks_path, "failed_quotes": write_snapshot(report, f"{out}/failed_quotes")}
+    finally:
+        collapsed.unpersist()
 
 
 def record_ticks(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ sweep sees the new flags through the active-pair view.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,8 @@ def risk_verdicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fold(existing_flags: DataFrame, probes: DataFrame, policy: str = "first") -> dict[str, DataFrame]:
-    """The risk, tax and gas tables after folding ``probes`` (captured responses) in."""
-    d = K.decode_probes(probes)
+def fold(existing_flags: DataFrame, d: DataFrame, policy: str = "first") -> dict[str, DataFrame]:
+    """The risk, tax and gas tables after folding decoded probes ``d`` in."""
     verdicts = K.risk_verdicts(d)
     if policy == "first":
         flags = K.update_risk_flags(existing_flags, verdicts)
@@ -65,8 +65,12 @@ def run_risk(spark: SparkSession, root: str, policy: str = "first") -> dict[str,
     """Runs the risk job; writes new flag, tax and gas snapshots and returns their folders."""
     t = Tables(spark, root)
     out = run_dir(spark, f"risk-{policy}")
-    tables = fold(t.risk_flags, t.probe_responses, policy)
-    return {name: write_snapshot(df, f"{out}/{name}") for name, df in tables.items()}
+    d = K.decode_probes(t.probe_responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = fold(t.risk_flags, d, policy)
+        return {name: write_snapshot(df, f"{out}/{name}") for name, df in tables.items()}
+    finally:
+        d.unpersist()
 
 
 def update_risk_flags(spark: SparkSession, root: str) -> DataFrame:
