@@ -7,9 +7,9 @@ the sweep, and append what is new.
 
 Skew: one pair (the busiest quote-asset couple) may hold a large share of all
 quotes.  No step here partitions by pair alone over the quote rows:
-change suppression joins a one-row-per-pair baseline back to the rows, and the
-previous-quote comparison and rate fill work on (key, UTC day) buckets whose
-boundaries are stitched by a small per-day table.
+change suppression joins a one-row-per-pair baseline back to the rows, the
+previous-quote comparison works on (pair, UTC day) buckets stitched by a small
+per-day table, and rates come from a join with bucketed refresh intervals.
 """
 
 from __future__ import annotations
@@ -32,19 +32,25 @@ def _ok(amounts, error):
 
 
 def collapse_quotes(quotes: DataFrame) -> DataFrame:
-    """One quote per (ts, lower-cased pair): an ok copy wins, then the greatest output text."""
-    ok = _ok(F.col("amounts"), F.col("error"))
-    best = quotes.groupBy("ts", addr("pair").alias("pair")).agg(
-        F.max(
-            F.struct(
-                ok.alias("ok"),
-                F.get("amounts", 1).alias("out"),
-                F.col("error").alias("error"),
-                F.col("amounts").alias("amounts"),
-            )
-        ).alias("q")
+    """One quote per (ts, lower-cased pair): an ok copy wins, then the greatest output text.
+
+    Copies are rare, so a map-side partial aggregate would sort every row for
+    almost no reduction; ranking copies after the (ts, pair) shuffle sorts once.
+    """
+    q = quotes.select(
+        "ts",
+        addr("pair").alias("pair"),
+        _ok(F.col("amounts"), F.col("error")).alias("ok"),
+        F.get("amounts", 1).alias("amount_raw"),
+        "error",
+        "amounts",
+    )
+    rank = Window.partitionBy("ts", "pair").orderBy(
+        F.desc("ok"), F.desc_nulls_last("amount_raw"), F.desc_nulls_last("error"), F.desc_nulls_last("amounts")
+    )
+    return q.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1).select(
+        "ts", "pair", "ok", "amounts", "error", "amount_raw"
     )
-    return best.select("ts", "pair", "q.ok", "q.amounts", "q.error", F.col("q.out").alias("amount_raw"))
 
 
 def quote_status(collapsed: DataFrame) -> DataFrame:
@@ -106,57 +112,71 @@ def raw_prices_target(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _fill_rates(keys: DataFrame, rate_quotes: DataFrame, assets: list[tuple[str, str]]) -> DataFrame:
-    """USDT rate at each (ts, quote_token) key: the latest good refresh at or before ts.
+RATE_BUCKET_SECONDS = 60
+RATE_INTERVAL_BROADCAST_ROWS = 2_000_000
 
-    The backward as-of fill runs per (asset, UTC day): inside a day a running
-    ``last(ignorenulls)`` over observations and keys, observations first on
-    equal times; across days the last rate of the latest earlier day with
-    observations, from a small per-(asset, day) table.  USDT is always 1.
-    """
-    others = [tok for sym, tok in assets if sym != USDT]
-    usdt = [tok for sym, tok in assets if sym == USDT]
-    obs = (
+
+def _good_rates(rate_quotes: DataFrame, tokens: list[str]) -> DataFrame:
+    return (
         rate_quotes.filter(F.col("amount_raw").isNotNull())
         .select("ts", addr("quote_token").alias("quote_token"), "amount_raw")
-        .filter(F.col("quote_token").isin(others))
+        .filter(F.col("quote_token").isin(tokens))
         .dropDuplicates(["ts", "quote_token"])
-        .select(
-            "ts",
-            "quote_token",
-            scaled_double(F.col("amount_raw"), -QUOTE_DECIMALS).alias("rate"),
-            F.lit(0).alias("kind"),
-        )
-    )
-    wanted = keys.filter(F.col("quote_token").isin(others)).select(
-        "ts", "quote_token", F.lit(None).cast("double").alias("rate"), F.lit(1).alias("kind")
-    )
-    both = obs.unionByName(wanted).withColumn("day", utc_date(F.col("ts")))
-    in_day = Window.partitionBy("quote_token", "day").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    filled = both.withColumn("day_rate", F.last("rate", ignorenulls=True).over(in_day)).filter(F.col("kind") == 1)
-
-    day_close = obs.withColumn("day", utc_date(F.col("ts"))).groupBy("quote_token", "day").agg(
-        F.max_by("rate", "ts").alias("close")
-    )
-    key_days = keys.filter(F.col("quote_token").isin(others)).select(
-        "quote_token", utc_date(F.col("ts")).alias("day")
-    ).distinct()
-    all_days = key_days.unionByName(day_close.select("quote_token", "day")).distinct()
-    carried = all_days.join(day_close, ["quote_token", "day"], "left").withColumn(
-        "carry",
-        F.last("close", ignorenulls=True).over(
-            Window.partitionBy("quote_token").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        .select("ts", "quote_token", scaled_double(F.col("amount_raw"), -QUOTE_DECIMALS).alias("rate"))
+    )
+
+
+def _bucket(ts, seconds: int):
+    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
+
+
+def with_rates(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame, bucket_seconds: int = RATE_BUCKET_SECONDS) -> DataFrame:
+    """Adds ``rate``: the USDT rate of the row's ``quote_token`` as of its ``ts`` (USDT is 1).
+
+    Each good refresh holds from its time until the next one; those intervals
+    are cut into ``bucket_seconds`` buckets (their number grows with the time
+    span and the number of quote assets, not with the number of quotes) and
+    the rows join them on (quote asset, bucket) with ``start <= ts < end``.
+    After the last refresh its rate holds; before the first there is none.
+    The interval table is broadcast when its counted size allows, so the quote
+    rows are neither shuffled nor windowed; otherwise it is a shuffle join.
+    """
+    assets = quote_asset_list(quote_assets)
+    others = [tok for sym, tok in assets if sym != USDT]
+    usdt = [tok for sym, tok in assets if sym == USDT]
+    obs = _good_rates(rate_quotes, others)
+    following = Window.partitionBy("quote_token").orderBy("ts")
+    intervals = obs.select(
+        "quote_token", F.col("ts").alias("start"), F.lead("ts").over(following).alias("end"), "rate"
+    )
+    closed = intervals.filter(F.col("end").isNotNull()).select(
+        F.col("quote_token").alias("iv_token"),
+        "start",
+        "end",
+        F.col("rate").alias("iv_rate"),
+        F.explode(F.sequence(_bucket(F.col("start"), bucket_seconds), _bucket(F.col("end"), bucket_seconds))).alias(
+            "iv_bucket"
         ),
     )
-    priced = filled.join(carried.select("quote_token", "day", "carry"), ["quote_token", "day"], "left").select(
-        "ts", "quote_token", F.coalesce("day_rate", "carry").alias("rate")
+    if closed.count() <= RATE_INTERVAL_BROADCAST_ROWS:
+        closed = F.broadcast(closed)
+    last = obs.groupBy("quote_token").agg(F.max("ts").alias("last_ts"), F.max_by("rate", "ts").alias("last_rate"))
+    last = F.broadcast(last.select(F.col("quote_token").alias("lt_token"), "last_ts", "last_rate"))
+
+    keyed = rows.withColumn("_bucket", _bucket(F.col("ts"), bucket_seconds))
+    cond = (
+        (keyed["quote_token"] == closed["iv_token"])
+        & (keyed["_bucket"] == closed["iv_bucket"])
+        & (closed["start"] <= keyed["ts"])
+        & (keyed["ts"] < closed["end"])
     )
+    j = keyed.join(closed, cond, "left").join(last, keyed["quote_token"] == last["lt_token"], "left")
+    rate = F.coalesce(F.col("iv_rate"), F.when(F.col("ts") >= F.col("last_ts"), F.col("last_rate")))
     if usdt:
-        fixed = keys.filter(F.col("quote_token") == usdt[0]).select("ts", "quote_token", F.lit(1.0).alias("rate"))
-        priced = priced.unionByName(fixed)
-    return priced
+        rate = F.when(F.col("quote_token") == F.lit(usdt[0]), F.lit(1.0)).otherwise(rate)
+    return j.withColumn("rate", rate).drop(
+        "_bucket", "iv_token", "start", "end", "iv_rate", "iv_bucket", "lt_token", "last_ts", "last_rate"
+    )
 
 
 def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame) -> DataFrame:
@@ -170,21 +190,16 @@ def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataF
     keys = sweeps.select("ts").distinct().select(
         "ts", F.explode(F.array(*[F.lit(tok) for _, tok in assets])).alias("quote_token")
     )
-    rates = _fill_rates(keys, rate_quotes, assets)
+    rates = with_rates(keys, rate_quotes, quote_assets)
     return rates.select("ts", symbols[F.col("quote_token")].alias("quote_symbol"), "quote_token", "rate")
 
 
-def rates_at(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame) -> DataFrame:
-    """USDT rates only at the (ts, quote_token) keys that ``rows`` need."""
-    keys = rows.select("ts", "quote_token").distinct()
-    return _fill_rates(keys, rate_quotes, quote_asset_list(quote_assets))
-
-
-def usdt_prices(raw: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Price times the quote asset's rate at the tick's sweep; ticks with no rate yet are dropped."""
-    rates = timeline.filter(F.col("rate").isNotNull()).select("ts", "quote_token", "rate")
-    return raw.join(rates, ["ts", "quote_token"]).withColumn("price_usdt", F.col("price_quote") * F.col("rate")).drop(
-        "rate"
+def usdt_prices(rated: DataFrame) -> DataFrame:
+    """Price times the quote asset's rate (column ``rate``); ticks with no rate yet are dropped."""
+    return (
+        rated.filter(F.col("rate").isNotNull())
+        .withColumn("price_usdt", F.col("price_quote") * F.col("rate"))
+        .drop("rate")
     )
 
 

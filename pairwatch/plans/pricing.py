@@ -55,7 +55,7 @@ def rate_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def to_usdt(t: Tables, rows: DataFrame) -> DataFrame:
     """Rows priced in USDT with the rate as of each row's sweep; rows with no rate yet are dropped."""
-    return Q.usdt_prices(rows, Q.rates_at(rows, t.rate_quotes, t.quote_assets))
+    return Q.usdt_prices(Q.with_rates(rows, t.rate_quotes, t.quote_assets))
 
 
 def usdt_prices(spark: SparkSession, root: str) -> DataFrame:

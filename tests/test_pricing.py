@@ -94,11 +94,12 @@ def test_rate_fill_and_usdt(spark):
     assert got[(T0 + timedelta(days=2), "BNB")] == 650.0
     assert got[(T0, "USDT")] == 1.0
     assert got[(T0, "BTCB")] is None
+    assert got[(T0 + timedelta(days=2, minutes=30), "BNB")] == 650.0
     raw = spark.createDataFrame(
         [(T0, address("b", 1), BNB, "2500000000000000000", 2.5), (T0, address("b", 2), QUOTE_ASSETS[4][1], "1", 1e-18)],
         "ts timestamp, pair string, quote_token string, amount_raw string, price_quote double",
     )
-    priced = Q.usdt_prices(raw, tl).collect()
+    priced = Q.usdt_prices(Q.with_rates(raw, rates, quote_assets(spark))).collect()
     assert len(priced) == 1 and priced[0]["price_usdt"] == 1500.0
 
 
