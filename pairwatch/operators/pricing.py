@@ -233,7 +233,7 @@ def suppress_unchanged_previous(raw: DataFrame) -> DataFrame:
     a bucket compares with the last amount of the pair's latest earlier day.
     """
     r = raw.withColumn("day", utc_date(F.col("ts")))
-    in_day = Window.partitionBy("pair", "day").orderBy("ts")
+    in_day = Window.partitionBy(F.struct("pair", "day")).orderBy("ts")
     r = r.withColumn("prev_in_day", F.lag("amount_raw").over(in_day)).withColumn(
         "first_in_day", F.lag("ts").over(in_day).isNull()
     )

@@ -35,21 +35,23 @@ def series_rows(ticks: DataFrame) -> DataFrame:
 def index_series(ticks: DataFrame) -> DataFrame:
     """Every tick with its position ``i`` (0 to n-1), its series length ``n`` and the series high ``ath``."""
     rows = series_rows(ticks).withColumn("day", utc_date(F.col("ts")))
+    rows = rows.withColumn("series_day", F.struct("pair", "day"))
     days = rows.groupBy("pair", "day").agg(F.count(F.lit(1)).alias("cnt"), F.max("p").alias("day_max"))
     whole = Window.partitionBy("pair")
     before = Window.partitionBy("pair").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
-        "pair",
-        "day",
+        F.struct("pair", "day").alias("series_day"),
         F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"),
         F.sum("cnt").over(whole).alias("n"),
         F.max("day_max").over(whole).alias("ath"),
     )
-    in_day = Window.partitionBy("pair", "day").orderBy("ts", "p")
+    # One (pair, day) key for the join and the window, so their partitioning is
+    # by both and never inherited from a by-pair partitioning of the day table.
+    in_day = Window.partitionBy("series_day").orderBy("ts", "p")
     return (
-        rows.join(days, ["pair", "day"])
+        rows.join(days, "series_day")
         .withColumn("i", F.col("offset") + F.row_number().over(in_day) - 1)
-        .drop("offset")
+        .drop("offset", "series_day")
     )
 
 
