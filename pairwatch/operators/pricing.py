@@ -220,8 +220,10 @@ def suppress_unchanged_first(raw: DataFrame) -> DataFrame:
     """
     base = first_nonzero_baseline(raw)
     j = raw.join(base, "pair", "left")
-    dropped = F.col("base_ts").isNotNull() & (F.col("ts") > F.col("base_ts")) & (
-        F.col("amount_raw") == F.col("base_amount")
+    dropped = (
+        F.col("base_ts").isNotNull()
+        & (F.col("ts") > F.col("base_ts"))
+        & F.col("amount_raw").eqNullSafe(F.col("base_amount"))
     )
     return j.filter(~dropped).drop("base_ts", "base_amount")
 
@@ -238,13 +240,18 @@ def suppress_unchanged_previous(raw: DataFrame) -> DataFrame:
         "first_in_day", F.lag("ts").over(in_day).isNull()
     )
     day_close = r.groupBy("pair", "day").agg(F.max_by("amount_raw", "ts").alias("close"))
-    day_close = day_close.withColumn(
-        "prev_day_close", F.lag("close").over(Window.partitionBy("pair").orderBy("day"))
-    ).select("pair", "day", "prev_day_close")
+    by_day = Window.partitionBy("pair").orderBy("day")
+    day_close = day_close.select(
+        "pair",
+        "day",
+        F.lag("close").over(by_day).alias("prev_day_close"),
+        F.lag("day").over(by_day).isNotNull().alias("has_prev_day"),
+    )
     j = r.join(day_close, ["pair", "day"], "left")
     prev = F.when(F.col("first_in_day"), F.col("prev_day_close")).otherwise(F.col("prev_in_day"))
-    kept = j.filter(prev.isNull() | (F.col("amount_raw") != prev))
-    return kept.drop("day", "prev_in_day", "first_in_day", "prev_day_close")
+    has_prev = F.when(F.col("first_in_day"), F.col("has_prev_day")).otherwise(F.lit(True))
+    kept = j.filter(~has_prev | ~F.col("amount_raw").eqNullSafe(prev))
+    return kept.drop("day", "prev_in_day", "first_in_day", "prev_day_close", "has_prev_day")
 
 
 def new_ticks(priced: DataFrame, ticks: DataFrame) -> DataFrame:

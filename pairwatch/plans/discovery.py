@@ -251,3 +251,33 @@ def discovery_violations(spark: SparkSession, root: str) -> DataFrame:
     fresh = R.new_pairs(R.pair_rows_from_events(events(t)), t.pairs)
     legs = R.enrich_token_legs(R.token_legs(fresh), t.token_metadata)
     return R.validate_token_records(legs).filter(F.col("violation").isNotNull())
+
+DISCOVER_TOKENS_SQL = f"""
+WITH {ENRICH_CTE},
+new_pairs AS (SELECT pair FROM pair_rows WHERE pair NOT IN (SELECT lower(pair) FROM pairs)),
+first_keys AS (
+    SELECT pair, arg_min(struct_pack(tx_hash, log_index), (block_number, tx_index, log_index, tx_hash)) AS k
+    FROM events GROUP BY pair
+),
+first_events AS (
+    SELECT e.* FROM events e JOIN first_keys f
+      ON e.pair = f.pair AND e.tx_hash = f.k.tx_hash AND e.log_index = f.k.log_index
+    WHERE e.pair IN (SELECT pair FROM new_pairs)
+),
+new_legs AS (
+    SELECT token0 AS token, 0 AS leg, block_number, tx_index, log_index, observed_at, block_hash, tx_hash FROM first_events
+    UNION ALL
+    SELECT token1 AS token, 1 AS leg, block_number, tx_index, log_index, observed_at, block_hash, tx_hash FROM first_events
+),
+chosen AS (
+    SELECT token,
+           arg_min(struct_pack(block_number, tx_index, observed_at, block_hash, tx_hash),
+                   (block_number, tx_index, log_index, leg, observed_at, block_hash, tx_hash)) AS c
+    FROM new_legs WHERE token NOT IN (SELECT lower(token) FROM tokens) GROUP BY token
+)
+SELECT ch.token, coalesce(r.name, '') AS name, coalesce(r.symbol, '') AS symbol,
+       coalesce(r.decimals, 0) AS decimals, coalesce(r.total_supply, '0') AS total_supply,
+       ch.c.observed_at AS start_time, CAST(NULL AS TIMESTAMP) AS end_time, ch.c.block_number AS block_number,
+       ch.c.block_hash AS block_hash, ch.c.tx_index AS tx_index, ch.c.tx_hash AS tx_hash
+FROM chosen ch LEFT JOIN reads r ON ch.token = r.token
+"""

@@ -186,11 +186,32 @@ base AS (
 )
 SELECT r.ts, r.pair, r.amount_raw, r.price_quote
 FROM raw r LEFT JOIN base b ON r.pair = b.pair
-WHERE NOT (b.base_ts IS NOT NULL AND r.ts > b.base_ts AND r.amount_raw = b.base_amount)
+WHERE NOT (b.base_ts IS NOT NULL AND r.ts > b.base_ts AND r.amount_raw IS NOT DISTINCT FROM b.base_amount)
 """
 
 CHANGED_QUOTES_PREVIOUS_SQL = f"""
 WITH {ACTIVE_CTE}, {RAW_CTE},
-w AS (SELECT *, lag(amount_raw) OVER (PARTITION BY pair ORDER BY ts) AS prev FROM raw)
-SELECT ts, pair, amount_raw, price_quote FROM w WHERE prev IS NULL OR amount_raw <> prev
+w AS (
+    SELECT *, lag(amount_raw) OVER (PARTITION BY pair ORDER BY ts) AS prev,
+           row_number() OVER (PARTITION BY pair ORDER BY ts) AS k
+    FROM raw
+)
+SELECT ts, pair, amount_raw, price_quote FROM w WHERE k = 1 OR amount_raw IS DISTINCT FROM prev
+"""
+
+RECORD_TICKS_SQL = f"""
+WITH {ACTIVE_CTE}, {RAW_CTE}, {RATES_CTE},
+base AS (
+    SELECT pair, min(ts) AS base_ts, arg_min(amount_raw, ts) AS base_amount
+    FROM raw WHERE NOT regexp_matches(amount_raw, '^0+$') GROUP BY pair
+),
+kept AS (
+    SELECT r.* FROM raw r LEFT JOIN base b ON r.pair = b.pair
+    WHERE NOT (b.base_ts IS NOT NULL AND r.ts > b.base_ts AND r.amount_raw IS NOT DISTINCT FROM b.base_amount)
+)
+SELECT k.ts, k.pair, k.price_quote, k.price_quote * t.rate AS price_usdt, k.target_token, k.quote_token,
+       k.amount_raw, CAST(k.ts AS DATE) AS tick_date
+FROM kept k JOIN timeline t ON k.ts = t.ts AND k.quote_token = t.quote_token
+WHERE t.rate IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ticks s WHERE s.ts = k.ts AND lower(s.pair) = k.pair)
 """

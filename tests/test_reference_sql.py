@@ -9,13 +9,17 @@ import oracle
 CHECKED = {
     "discovery": [
         "decode_pair_events", "pair_rows_from_events", "token_legs", "enrich_token_legs",
-        "validate_token_records", "validate_pair_records", "mark_known", "discover_pairs", "resolve_abis",
+        "validate_token_records", "validate_pair_records", "mark_known", "discover_pairs", "discover_tokens",
+        "resolve_abis",
     ],
     "universe": [
         "active_pairs", "active_tokens", "blocked_tokens", "lookup_pairs", "lookup_tokens", "risk_flag_stats",
         "pricing_legs", "risk_targets", "quote_asset_names", "unquotable_pairs", "quotable_pairs",
     ],
-    "pricing": ["quote_status", "raw_prices", "rate_timeline", "usdt_prices", "changed_quotes_first", "changed_quotes_previous"],
+    "pricing": [
+        "quote_status", "raw_prices", "rate_timeline", "usdt_prices", "changed_quotes_first",
+        "changed_quotes_previous", "record_ticks",
+    ],
     "risk": ["classify_probe_errors"],
     "screening": [
         "indexed_ticks", "all_time_highs", "series_span", "tail_stats", "screen_pairs", "screen_pairs_declining",
