@@ -11,6 +11,7 @@ result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def risk_handler(spark: SparkSession, root: str, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_attempts(spark, out):
             return
-        d = K.decode_probes(batch)
+        d = K.decode_probes(batch).persist(StorageLevel.MEMORY_AND_DISK)
         summary = K.verdict_summary(K.risk_verdicts(d))
         firsts = K.first_successful(K.probe_taxes(d))
         previous = latest_before(spark, out, batch_id)
@@ -52,6 +53,7 @@ def risk_handler(spark: SparkSession, root: str, out: str):
         K.record_taxes(None, firsts).write.mode("errorifexists").parquet(f"{attempt}/token_taxes")
         K.record_gas(None, firsts).write.mode("errorifexists").parquet(f"{attempt}/token_gas")
         mark_committed(spark, attempt)
+        d.unpersist()
 
     return handle
 
