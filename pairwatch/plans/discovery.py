@@ -117,8 +117,8 @@ def discover_tokens(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run_discovery(spark, root)["new_tokens"])
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used
-# by the tests to check the DataFrame plans above.
+# The same results stated in SQL for DuckDB (tables registered as views under
+# their names); the tests compare the DataFrame plans above with them.
 
 EVENTS_CTE = f"""
 logs AS (

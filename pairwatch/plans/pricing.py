@@ -104,8 +104,8 @@ def record_ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, paths["ticks"], "ticks").select(*TICK_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used
-# by the tests to check the DataFrame plans above.
+# The same results stated in SQL for DuckDB (tables registered as views under
+# their names); the tests compare the DataFrame plans above with them.
 
 QUOTES_CTE = """
 qc AS (

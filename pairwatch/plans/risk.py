@@ -134,8 +134,8 @@ def active_pairs_after_risk(spark: SparkSession, root: str) -> DataFrame:
     return U.active_pairs(t.pairs, flags, t.activity_flags).select("pair", "token0", "token1", "start_time")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used
-# by the tests to check the DataFrame plans above.
+# The same results stated in SQL for DuckDB (tables registered as views under
+# their names); the tests compare the DataFrame plans above with them.
 
 CLASSIFY_PROBE_ERRORS_SQL = """
 WITH p AS (SELECT DISTINCT ON (probe_seq) probe_seq, lower(token) AS token, error FROM probe_responses),
@@ -149,3 +149,51 @@ c AS (
 )
 SELECT probe_seq, token, reason, reason >= 500 AS to_filter FROM c WHERE reason IS NOT NULL
 """
+
+
+def token_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per registered token: blocked or not, its risk reason, first taxes and gas, active pairs.
+
+    Every input is reduced to one row per token before the joins (flags,
+    first successful probe, count of active pairs the token is a leg of), so
+    the joins are one-to-one on token.
+    """
+    t = Tables(spark, root)
+    tokens = U.normalize_tokens(t.tokens).select("token", "name", "symbol").dropDuplicates(["token"])
+    blocked = U.blocked_tokens(t.risk_flags, t.activity_flags).withColumn("blocked", F.lit(True))
+    reasons = (
+        t.risk_flags.select(F.lower("token").alias("token"), "reason")
+        .groupBy("token")
+        .agg(F.min("reason").alias("risk_reason"))
+    )
+    firsts = K.first_successful(K.probe_taxes(K.decode_probes(t.probe_responses))).select(
+        "token",
+        F.col("f.buy_tax").alias("buy_tax"),
+        F.col("f.sell_tax").alias("sell_tax"),
+        F.col("f.buy_gas").alias("buy_gas"),
+        F.col("f.sell_gas").alias("sell_gas"),
+    )
+    active = U.active_pairs(t.pairs, t.risk_flags, t.activity_flags)
+    legs = (
+        active.select("pair", F.explode(F.array_distinct(F.array("token0", "token1"))).alias("token"))
+        .groupBy("token")
+        .agg(F.count(F.lit(1)).alias("active_pairs"))
+    )
+    return (
+        tokens.join(blocked, "token", "left")
+        .join(reasons, "token", "left")
+        .join(firsts, "token", "left")
+        .join(legs, "token", "left")
+        .select(
+            "token",
+            "name",
+            "symbol",
+            F.coalesce("blocked", F.lit(False)).alias("blocked"),
+            "risk_reason",
+            "buy_tax",
+            "sell_tax",
+            "buy_gas",
+            "sell_gas",
+            F.coalesce("active_pairs", F.lit(0)).cast("bigint").alias("active_pairs"),
+        )
+    )

@@ -96,8 +96,8 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     return list(views)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used
-# by the tests to check the DataFrame plans above.
+# The same results stated in SQL for DuckDB (tables registered as views under
+# their names); the tests compare the DataFrame plans above with them.
 
 BLOCKED_CTE = """
 blocked AS (

@@ -107,6 +107,7 @@ def test_discovery_job_is_idempotent(spark, scratch, data_dir):
 
 
 def test_resolve_abis(spark):
+    # Made-up explorer answers: good, rate-limited, an HTML error page, truncated JSON, a non-string result.
     rows = [
         {"address": address("a", 1), "fetched_at": T0, "body": '{"status":"1","message":"OK","result":"[1]"}'},
         {"address": address("a", 1), "fetched_at": T0 + timedelta(hours=1), "body": '{"status":"1","result":"[2]"}'},

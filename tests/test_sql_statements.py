@@ -1,4 +1,4 @@
-"""Every plan with reference SQL gives the same rows as DuckDB on the shipped tables."""
+"""Every plan with a SQL statement of its result gives the same rows as DuckDB on the shipped tables."""
 
 import importlib
 
@@ -39,7 +39,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
-def test_matches_reference_sql(spark, tables, module, query):
+def test_matches_sql_statement(spark, tables, module, query):
     root, con = tables
     m = importlib.import_module(f"pairwatch.plans.{module}")
     assert oracle.diff(getattr(m, query)(spark, root), con, getattr(m, f"{query.upper()}_SQL")) is None

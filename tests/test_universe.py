@@ -70,3 +70,27 @@ def test_flag_shares_add_up(spark):
     assert abs(sum(r["pct_of_total"] for r in rows) - 100.0) < 1e-9
     assert [r["pct_of_total"] for r in rows] == sorted((r["pct_of_total"] for r in rows), reverse=True)
     assert T0 is not None
+
+
+def test_token_risk_profile_matches_brute_force(spark, data_dir):
+    from pairwatch.plans import risk as RK
+    from pairwatch.plans import universe as UV
+
+    root = f"{data_dir}/odd"
+    profile = {r["token"]: r for r in RK.token_risk_profile(spark, root).collect()}
+    blocked = {r["token"] for r in UV.blocked_tokens(spark, root).collect()}
+    counts = {}
+    for r in UV.active_pairs(spark, root).collect():
+        for tok in {r["token0"], r["token1"]}:
+            counts[tok] = counts.get(tok, 0) + 1
+    registered = {r["token"].lower() for r in spark.read.parquet(f"{root}/tokens.parquet").collect()}
+    assert set(profile) == registered
+    for tok, row in profile.items():
+        assert row["blocked"] == (tok in blocked)
+        assert row["active_pairs"] == counts.get(tok, 0)
+    taxes = {r["token"]: r for r in RK.record_taxes(spark, root).collect()}
+    for tok, row in profile.items():
+        if tok in taxes:
+            assert (row["buy_tax"], row["sell_tax"]) == (taxes[tok]["buy_tax"], taxes[tok]["sell_tax"])
+        else:
+            assert row["buy_tax"] is None
