@@ -18,10 +18,12 @@ def addr(col) -> Column:
 
 
 def is_address(col: Column) -> Column:
+    """True for 0x followed by 40 lower-case hex digits."""
     return col.rlike(ADDRESS)
 
 
 def is_hash(col: Column) -> Column:
+    """True for 0x followed by 64 lower-case hex digits."""
     return col.rlike(HASH)
 
 

@@ -20,6 +20,7 @@ DIGITS = r"^[0-9]+$"
 
 
 def is_digits(col: Column) -> Column:
+    """True for a non-empty decimal digit string."""
     return col.rlike(DIGITS)
 
 
@@ -29,6 +30,7 @@ def is_zero_amount(col: Column) -> Column:
 
 
 def strip_leading_zeros(col: Column) -> Column:
+    """The digit string without leading zeros ('0' stays '0')."""
     return F.regexp_replace(col, r"^0+(?=[0-9])", "")
 
 
@@ -55,6 +57,7 @@ NARROW_HEX_DIGITS = 2 * _LIMB_HEX
 
 
 def significant_hex(word: Column) -> Column:
+    """A hex word without its leading zeros."""
     return F.regexp_replace(word, r"^0+", "")
 
 

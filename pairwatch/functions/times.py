@@ -13,10 +13,12 @@ def utc_date(ts: Column) -> Column:
 
 
 def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC clock hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
 def utc_midnight(day: Column) -> Column:
+    """Midnight UTC of a date, as a timestamp."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY))
 
 

@@ -54,6 +54,7 @@ def collapse_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def quote_status(collapsed: DataFrame) -> DataFrame:
+    """Each collapsed quote's status: ok, no_liquidity, failed or malformed; error passed through."""
     status = (
         F.when(F.col("ok"), F.lit("ok"))
         .when(F.col("error").contains(NO_LIQUIDITY), F.lit("no_liquidity"))

@@ -178,12 +178,14 @@ def token_violation(token: Column, name: Column, symbol: Column) -> Column:
 
 
 def validate_token_records(enriched: DataFrame) -> DataFrame:
+    """Each leg with the first width rule it breaks, or null."""
     return enriched.select(
         "pair", "leg", "token", token_violation(F.col("token"), F.col("name"), F.col("symbol")).alias("violation")
     )
 
 
 def pair_violation(df: DataFrame) -> Column:
+    """The first address or hash rule a pair row breaks, or null."""
     return (
         F.when(
             ~(is_address(F.col("pair")) & is_address(F.col("token0")) & is_address(F.col("token1"))),
@@ -195,6 +197,7 @@ def pair_violation(df: DataFrame) -> Column:
 
 
 def validate_pair_records(pair_rows: DataFrame) -> DataFrame:
+    """Each pair row with the first address or hash rule it breaks, or null."""
     return pair_rows.select("pair", pair_violation(pair_rows).alias("violation"))
 
 

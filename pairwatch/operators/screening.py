@@ -79,10 +79,12 @@ SCREEN_COLUMNS = [
 
 
 def screen_funnel(screen: DataFrame) -> DataFrame:
+    """Pairs per verdict."""
     return screen.groupBy("verdict").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
 def hit_rate(screen: DataFrame) -> DataFrame:
+    """Active pairs, passing pairs and their percentage (null with no active pairs)."""
     agg = screen.agg(
         F.count(F.lit(1)).alias("active_pairs"),
         F.count_if(F.col("verdict") == PASS).alias("passed"),
@@ -115,6 +117,7 @@ def ath_timing_stats(screen: DataFrame) -> DataFrame:
 
 
 def mean_lifespan(screen: DataFrame) -> DataFrame:
+    """Pairs with ticks and their mean hours of history."""
     with_ticks = F.col("n") > 0
     return screen.agg(
         F.count_if(with_ticks).alias("pairs"),

@@ -23,6 +23,7 @@ from pairwatch.functions.times import seconds_between, utc_date
 
 
 def series_rows(ticks: DataFrame) -> DataFrame:
+    """Tick rows in series form: lower-cased pair and target, price as ``p``."""
     return ticks.select(
         "ts",
         addr("pair").alias("pair"),
@@ -99,6 +100,7 @@ def series_features(indexed: DataFrame) -> DataFrame:
 
 
 def tick_counts(ticks: DataFrame) -> DataFrame:
+    """Number of ticks per lower-cased pair."""
     return ticks.groupBy(addr("pair").alias("pair")).agg(F.count(F.lit(1)).alias("tick_count"))
 
 

@@ -22,6 +22,7 @@ PAIR_VIEW_COLUMNS = ["pair", "token0", "token1", "start_time", "block_number", "
 
 
 def normalize_pairs(pairs: DataFrame) -> DataFrame:
+    """Pair rows with lower-cased pair and token addresses."""
     return pairs.select(
         addr("pair").alias("pair"),
         addr("token0").alias("token0"),
@@ -31,6 +32,7 @@ def normalize_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def normalize_tokens(tokens: DataFrame) -> DataFrame:
+    """Token rows with lower-cased token addresses."""
     return tokens.select(addr("token").alias("token"), *[c for c in tokens.columns if c != "token"])
 
 
@@ -83,6 +85,7 @@ def active_pairs(pairs: DataFrame, risk_flags: DataFrame, activity_flags: DataFr
 
 
 def active_tokens(tokens: DataFrame, risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:
+    """Registered tokens with no blocking flag row in either table."""
     blocked = blocking_rows(risk_flags, activity_flags)
     t = normalize_tokens(tokens)
     return t.join(blocked, "token", "left_anti").select(*t.columns)
@@ -95,6 +98,7 @@ def find_pairs(pairs: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def find_tokens(tokens: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Registry rows for a batch of token addresses (column ``address``); misses give no row."""
     wanted = addresses.select(addr("address").alias("token")).distinct()
     return normalize_tokens(tokens).join(wanted, "token", "left_semi")
 
@@ -134,6 +138,7 @@ def risk_targets(pairs: DataFrame, quote_assets: DataFrame) -> DataFrame:
 
 
 def quote_asset_names(pairs: DataFrame, quote_assets: DataFrame) -> DataFrame:
+    """The quote asset symbol of every pair, token0 first, else null."""
     p = with_quote_legs(pairs, quote_assets)
     return p.select("pair", F.coalesce("q0", "q1").alias("quote_symbol"))
 

@@ -19,6 +19,7 @@ from pairwatch.sources.tables import write_snapshot
 
 
 def events(t: Tables) -> DataFrame:
+    """Creation events decoded from the root's captured receipts."""
     return R.decode_pair_events(t.receipts)
 
 
@@ -28,41 +29,50 @@ def decode_pair_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_rows_from_events(spark: SparkSession, root: str) -> DataFrame:
+    """Pair-registry rows from creation events: one per pair, from its first event in chain order."""
     return R.pair_rows_from_events(events(Tables(spark, root)))
 
 
 def token_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Both token legs of every pair row, leg 0 being token0, each with its pair's time, block and transaction."""
     return R.token_legs(R.pair_rows_from_events(events(Tables(spark, root))))
 
 
 def enriched_legs(t: Tables) -> DataFrame:
+    """Token legs with name, symbol, total supply and decimals from the captured token reads."""
     return R.enrich_token_legs(R.token_legs(R.pair_rows_from_events(events(t))), t.token_metadata)
 
 
 def enrich_token_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Every leg with its captured name, symbol, total supply and decimals, each field falling back alone."""
     return enriched_legs(Tables(spark, root)).select(
         "pair", "leg", "token", "name", "symbol", "total_supply", "decimals"
     )
 
 
 def validate_token_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every enriched leg with the first registry width rule it breaks (or null); nothing is dropped."""
     return R.validate_token_records(enriched_legs(Tables(spark, root)))
 
 
 def validate_pair_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair row with the first address or hash rule it breaks (or null); nothing is dropped."""
     return R.validate_pair_records(R.pair_rows_from_events(events(Tables(spark, root))))
 
 
 def resolve_abis(spark: SparkSession, root: str) -> DataFrame:
+    """Each contract's interface from the captured explorer answers, or the standard token interface."""
     return R.resolve_abis(Tables(spark, root).abi_responses)
 
 
 def mark_known(spark: SparkSession, root: str) -> DataFrame:
+    """For every decoded pair and leg token, whether the registries already hold it."""
     t = Tables(spark, root)
     return R.mark_known(events(t), t.pairs, t.tokens)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with exactly the columns and types of registry table ``name`` (missing columns null)."""
     cols = []
     for field in SCHEMAS[name].fields:
         if field.name in df.columns:
@@ -103,6 +113,7 @@ def discover(
 
 
 def run_discovery(spark: SparkSession, root: str) -> dict[str, str]:
+    """Runs the discovery job over the root into a new run folder; returns the folders written."""
     t = Tables(spark, root)
     return discover(spark, t.receipts, t.pairs, t.tokens, t.token_metadata, run_dir(spark, "discovery"))
 

@@ -22,6 +22,7 @@ TICK_COLUMNS = ["ts", "pair", "price_quote", "price_usdt", "target_token", "quot
 
 
 def quote_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every captured quote, copies collapsed, triaged as ok, no_liquidity, failed or malformed."""
     return Q.quote_status(Q.collapse_quotes(Tables(spark, root).quotes))
 
 
@@ -31,25 +32,30 @@ def failed_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_rows(t: Tables, quotes: DataFrame | None = None) -> DataFrame:
+    """Ok quotes of quotable active pairs with their legs and route-orientation price (``quotes`` overrides the root's)."""
     collapsed = Q.collapse_quotes(t.quotes if quotes is None else quotes)
     return Q.raw_prices(collapsed, quotable_legs(t))
 
 
 def raw_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Quote-asset prices in route orientation: the second amount over 1e18, for quotable active pairs."""
     return raw_rows(Tables(spark, root)).select(*RAW_COLUMNS)
 
 
 def raw_prices_target(spark: SparkSession, root: str) -> DataFrame:
+    """Quote-asset units per whole target token, orientation and target decimals corrected."""
     t = Tables(spark, root)
     return Q.raw_prices_target(raw_rows(t), t.tokens).select(*RAW_COLUMNS)
 
 
 def timeline(t: Tables, quotes: DataFrame | None = None) -> DataFrame:
+    """USDT rate of every quote asset at every sweep of the quotes (``quotes`` overrides the root's)."""
     sweeps = (t.quotes if quotes is None else quotes).select("ts")
     return Q.rate_timeline(sweeps, t.rate_quotes, t.quote_assets)
 
 
 def rate_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """USDT rate of each quote asset at every sweep; a failed refresh keeps the previous rate."""
     return timeline(Tables(spark, root))
 
 
@@ -59,14 +65,17 @@ def to_usdt(t: Tables, rows: DataFrame) -> DataFrame:
 
 
 def usdt_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Route-orientation prices converted to USDT at each sweep's rate; ticks with no rate yet are dropped."""
     return to_usdt(Tables(spark, root), raw_rows(Tables(spark, root))).select(*RAW_COLUMNS, "price_usdt")
 
 
 def changed_quotes_first(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes left after dropping those equal to the pair's first non-zero amount."""
     return Q.suppress_unchanged_first(raw_rows(Tables(spark, root))).select("ts", "pair", "amount_raw", "price_quote")
 
 
 def changed_quotes_previous(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes left after dropping those equal to the pair's immediately preceding amount."""
     return Q.suppress_unchanged_previous(raw_rows(Tables(spark, root))).select(
         "ts", "pair", "amount_raw", "price_quote"
     )

@@ -19,26 +19,31 @@ from pairwatch.sources.tables import write_snapshot
 
 
 def decoded(t: Tables) -> DataFrame:
+    """The root's captured probes, one per probe_seq, with their payload words decoded."""
     return K.decode_probes(t.probe_responses)
 
 
 def decode_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe with its six payload words: four exact amounts and two gas figures."""
     return decoded(Tables(spark, root)).select(
         "probe_seq", "observed_at", "token", "decoded", *K.WORDS, "error"
     )
 
 
 def probe_taxes(spark: SparkSession, root: str) -> DataFrame:
+    """Buy and sell tax percentages of every successful probe, rounded to a tenth half to even."""
     return K.probe_taxes(decoded(Tables(spark, root))).select(
         "probe_seq", "token", "buy_tax", "sell_tax", "buy_gas", "sell_gas"
     )
 
 
 def classify_probe_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Failed probes classified by the first matching error text; other errors give no row."""
     return K.classify_probe_errors(decoded(Tables(spark, root))).select("probe_seq", "token", "reason", "to_filter")
 
 
 def risk_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every verdict each probe fires (error codes, high tax, high sell gas, zero tax) with its rule rank."""
     return K.risk_verdicts(decoded(Tables(spark, root))).select(
         "probe_seq", "token", "rule_rank", "reason", "to_filter", "reason_details"
     )
@@ -79,10 +84,12 @@ def update_risk_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_risk_flags_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the risk job with the 'latest' policy and returns the whole new risk flag table."""
     return spark.read.parquet(run_risk(spark, root, "latest")["risk_flags"]).select(*K.FLAG_COLUMNS)
 
 
 def record_taxes(spark: SparkSession, root: str) -> DataFrame:
+    """Writes and returns the tax table: each token's taxes from its first successful probe."""
     t = Tables(spark, root)
     firsts = K.first_successful(K.probe_taxes(decoded(t)))
     out = write_snapshot(K.record_taxes(None, firsts), f"{run_dir(spark, 'taxes')}/token_taxes")
@@ -90,6 +97,7 @@ def record_taxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_gas(spark: SparkSession, root: str) -> DataFrame:
+    """Writes and returns the gas table: each token's buy and sell gas from its first successful probe."""
     t = Tables(spark, root)
     firsts = K.first_successful(K.probe_taxes(decoded(t)))
     out = write_snapshot(K.record_gas(None, firsts), f"{run_dir(spark, 'gas')}/token_gas")

@@ -20,10 +20,12 @@ WINDOW_UNTIL = datetime(2026, 11, 6, tzinfo=timezone.utc)
 
 
 def screen_over(active: DataFrame, ticks: DataFrame, **options) -> DataFrame:
+    """The screen of ``active`` pairs over the series in ``ticks`` (``options`` as in the operator)."""
     return S.screen_pairs(active, X.series_features(X.index_series(ticks)), **options)
 
 
 def screen_rows(t: Tables, **options) -> DataFrame:
+    """The screen of the root's active pairs over its stored ticks, with every feature column."""
     return screen_over(active_pair_rows(t), t.ticks, **options)
 
 
@@ -33,30 +35,37 @@ def screen_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_pairs_declining(spark: SparkSession, root: str) -> DataFrame:
+    """The screen with the 'declining' trend gate: first tenth's mean above the last tenth's."""
     return screen_rows(Tables(spark, root), trend="declining").select("pair", "n", "verdict")
 
 
 def screen_pairs_cv(spark: SparkSession, root: str) -> DataFrame:
+    """The screen with last-half dispersion as a coefficient of variation in percent."""
     return screen_rows(Tables(spark, root), dispersion="cv").select("pair", "n", "verdict", "dispersion")
 
 
 def screen_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Number of active pairs stopped at each gate, and passing."""
     return S.screen_funnel(screen_rows(Tables(spark, root)))
 
 
 def screen_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Active pairs, those passing the screen, and their percentage."""
     return S.hit_rate(screen_rows(Tables(spark, root)))
 
 
 def ath_timing_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and sample deviation of hours to the all-time high: all pairs with ticks, and trend rejects."""
     return S.ath_timing_stats(screen_rows(Tables(spark, root)))
 
 
 def mean_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hours of price history over the active pairs that have ticks."""
     return S.mean_lifespan(screen_rows(Tables(spark, root)))
 
 
 def screen_hits_labeled(spark: SparkSession, root: str) -> DataFrame:
+    """Passing pairs with their first tick's target token, its name and an explorer link."""
     t = Tables(spark, root)
     return S.label_hits(screen_rows(t), X.first_targets(t.ticks), t.tokens, EXPLORER_PAIR_URL)
 
@@ -69,14 +78,17 @@ def nth_hit_series(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def tick_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored ticks per pair."""
     return X.tick_counts(Tables(spark, root).ticks)
 
 
 def busiest_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` pairs with the most stored ticks, ranked 1..k, ties by pair."""
     return X.busiest_pairs(X.tick_counts(Tables(spark, root).ticks), k)
 
 
 def active_history(t: Tables) -> DataFrame:
+    """Stored ticks of the active pairs."""
     return X.price_history(t.ticks, active_pair_rows(t))
 
 
@@ -97,24 +109,29 @@ def pair_price_window(
 
 
 def indexed_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored tick with its zero-based position in its pair's series and the series length."""
     return X.index_series(Tables(spark, root).ticks).select("pair", "i", "ts", F.col("p").alias("price_quote"), "n")
 
 
 def series_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every per-pair series feature the screen uses, for pairs with ticks."""
     return X.series_features(X.index_series(Tables(spark, root).ticks))
 
 
 def all_time_highs(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's all-time high, its first time, and seconds from the first tick to it."""
     return series_features(spark, root).select("pair", "ath", "ath_ts", "first_ts", "seconds_to_ath")
 
 
 def series_span(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's first and last tick, lifespan, whole elapsed hours and ticks per whole hour."""
     return series_features(spark, root).select(
         "pair", "n", "first_ts", "last_ts", "lifespan_seconds", "whole_hours", "tick_rate"
     )
 
 
 def tail_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's tail means, last-half variance and dispersion, and last quarter against the high."""
     return series_features(spark, root).select(
         "pair",
         "n",
@@ -130,18 +147,21 @@ def tail_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open-high-low-close bars per pair with a tick count."""
     return B.price_bars(Tables(spark, root).ticks, "day").select(
         "pair", "day", "open", "high", "low", "close", "tick_count"
     )
 
 
 def hourly_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly open-high-low-close bars per pair with a tick count."""
     return B.price_bars(Tables(spark, root).ticks, "hour").select(
         "pair", "bar_start", "open", "high", "low", "close", "tick_count"
     )
 
 
 def bar_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars shaped as typed instrument bars with an extras map, as a strategy reads them."""
     return B.bar_feed(B.price_bars(Tables(spark, root).ticks, "day"))
 
 

@@ -12,6 +12,7 @@ ACTIVE_PAIR_COLUMNS = ["pair", "token0", "token1", "start_time", "block_number",
 
 
 def active_pair_rows(t: Tables) -> DataFrame:
+    """Registry pairs (all columns, addresses lower-cased) whose legs are blocked in neither flag table."""
     return U.active_pairs(t.pairs, t.risk_flags, t.activity_flags)
 
 
@@ -21,6 +22,7 @@ def active_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Registered tokens blocked in neither flag table."""
     t = Tables(spark, root)
     return U.active_tokens(t.tokens, t.risk_flags, t.activity_flags).select(
         "token", "name", "symbol", "decimals", "total_supply", "block_number"
@@ -28,6 +30,7 @@ def active_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blocked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every token blocked by either flag table, once."""
     t = Tables(spark, root)
     return U.blocked_tokens(t.risk_flags, t.activity_flags)
 
@@ -47,34 +50,41 @@ def lookup_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_flag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Risk flags counted by (to_filter, reason) with each group's share, largest first."""
     return U.flag_stats(Tables(spark, root).risk_flags)
 
 
 def pricing_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's quote and target leg by the pricing rule (token0 is the quote when it is a quote asset)."""
     t = Tables(spark, root)
     return U.pricing_legs(t.pairs, t.quote_assets).select("pair", "target_token", "quote_token", "quote_symbol")
 
 
 def risk_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's target by the risk rule: only pairs with exactly one quote-asset leg."""
     t = Tables(spark, root)
     return U.risk_targets(t.pairs, t.quote_assets).select("pair", "target_token", "quote_symbol")
 
 
 def quote_asset_names(spark: SparkSession, root: str) -> DataFrame:
+    """The quote asset of every registered pair, token0 first, or null."""
     t = Tables(spark, root)
     return U.quote_asset_names(t.pairs, t.quote_assets)
 
 
 def unquotable_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Active pairs with no quote-asset leg, tagged with activity reason 2."""
     t = Tables(spark, root)
     return U.unquotable_pairs(active_pair_rows(t), t.quote_assets).select("pair", "token0", "token1", "reason")
 
 
 def quotable_pair_rows(t: Tables) -> DataFrame:
+    """Active pairs with at least one quote-asset leg (all columns)."""
     return U.quotable_pairs(active_pair_rows(t), t.quote_assets)
 
 
 def quotable_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Active pairs the pricing job can quote: those with at least one quote-asset leg."""
     return quotable_pair_rows(Tables(spark, root)).select("pair", "token0", "token1")
 
 

@@ -19,6 +19,7 @@ REQUEST_COLUMNS = ["pair", "target_token", "call_data", "value", "gas"]
 
 
 def quote_requests(t: Tables, amount: str = "1") -> DataFrame:
+    """One quote request per quotable active pair, for ``amount`` whole target tokens."""
     return W.quote_worklist(quotable_legs(t), t.tokens, amount)
 
 
@@ -29,18 +30,22 @@ def quote_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aged(t: Tables, as_of: datetime, min_age: timedelta) -> DataFrame:
+    """Active pairs created strictly more than ``min_age`` before ``as_of``."""
     return W.aged_pairs(active_pair_rows(t), as_of, min_age)
 
 
 def aged_pairs(spark: SparkSession, root: str, as_of: datetime = AS_OF, min_age: timedelta = W.MIN_AGE) -> DataFrame:
+    """Active pairs old enough to be probed: created strictly more than ``min_age`` before ``as_of``."""
     return aged(Tables(spark, root), as_of, min_age).select("pair", "token0", "token1", "start_time")
 
 
 def candidates(t: Tables, pairs: DataFrame) -> DataFrame:
+    """Probe candidates among ``pairs``: exactly one quote-asset leg, and that leg BNB."""
     return W.probe_candidates(U.risk_targets(pairs, t.quote_assets))
 
 
 def probe_candidates(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Aged active pairs that can be probed, with their target token."""
     t = Tables(spark, root)
     return candidates(t, aged(t, as_of, W.MIN_AGE)).select("pair", "target_token", "start_time")
 

@@ -18,6 +18,7 @@ from pairwatch.sources.schemas import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -25,11 +25,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     _, fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
     _, fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
@@ -49,10 +51,12 @@ def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
 
 
 def new_attempt(base: str, batch_id: int) -> str:
+    """A fresh attempt folder for ``batch_id`` under ``base``."""
     return f"{base}/batch_id={batch_id:012d}/attempt={new_run_id()}"
 
 
 def mark_committed(spark: SparkSession, attempt: str) -> None:
+    """Writes the commit marker of an attempt folder, after all its output is written."""
     jvm, fs, _ = _fs(spark, attempt)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{MARKER}"), False).close()
 
@@ -76,6 +80,7 @@ def read_committed(spark: SparkSession, base: str, table: str, schema=None) -> D
 
 
 def read_latest(spark: SparkSession, base: str, table: str, schema=None) -> DataFrame | None:
+    """``table`` of the newest committed batch under ``base`` (None when there is none)."""
     done = committed_attempts(spark, base)
     if not done:
         return None

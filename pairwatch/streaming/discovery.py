@@ -59,6 +59,7 @@ def run_pair_stream(spark: SparkSession, source_root: str, out: str, files_per_b
 
 
 def emitted_events(spark: SparkSession, out: str) -> DataFrame:
+    """The events a pair stream under ``out`` has emitted, one per (tx_hash, log_index), earliest sighting."""
     emitted = read_committed(spark, f"{out}/batches", "events")
     if emitted is None:
         return spark.createDataFrame([], R.decode_pair_events(spark.createDataFrame([], SCHEMAS["receipts"])).schema)
@@ -131,6 +132,7 @@ def registry_handler(spark: SparkSession, root: str, out: str):
 def run_registry_stream(
     spark: SparkSession, root: str, source_root: str, out: str, files_per_batch: int | None = None
 ) -> str:
+    """Consumes the receipts available under ``source_root`` into the registry logs; resumes from ``out``."""
     stream = stream_table(spark, source_root, "receipts", files_per_batch)
     run_until_caught_up(stream, f"{out}/checkpoint", registry_handler(spark, root, f"{out}/batches"))
     return out

@@ -28,10 +28,12 @@ from pairwatch.streaming.sources import run_until_caught_up, stream_table
 
 
 def merge_firsts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per token, the earlier of two first-successful-probe records."""
     return a.unionByName(b).groupBy("token").agg(F.min("f").alias("f"))
 
 
 def risk_handler(spark: SparkSession, root: str, out: str):
+    """The ``foreachBatch`` function of the periodic risk run."""
     static = Tables(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
