@@ -98,7 +98,7 @@ def record(spark: SparkSession, t: Tables, stored_ticks: DataFrame, ticks_path:
     try:
         raw = Q.raw_prices(collapsed, quotable_legs(t))
         fresh = Q.new_ticks(to_usdt(t, Q.suppress_unchanged_first(raw)), stored_ticks).select(*TICK_COLUMNS)
-        append_partitioned(fresh, ticks_path, ["tick_date"])
+        append_partitioned(fresh, ticks_path, ["tick_date"], ["pair", "ts"])
         report = Q.failed_quote_report(Q.quote_status(collapsed))
         return {"ticks": ticks_path, "failed_quotes": write_snapshot(report, f"{out}/failed_quotes")}
     finally:

@@ -50,7 +50,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> str:
-    """Append rows to a partitioned dataset (new files only; nothing is rewritten)."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+def append_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> str:
+    """Append rows to a partitioned dataset (new files only; nothing is rewritten).
+
+    Rows are sorted within each task by the partition columns and then
+    ``cluster_by``, so each task writes one file per partition and Parquet
+    min/max statistics on ``cluster_by`` let later reads skip row groups.
+    """
+    df.sortWithinPartitions(*partition_by, *(cluster_by or [])).write.mode("append").partitionBy(
+        *partition_by
+    ).parquet(path)
     return path
