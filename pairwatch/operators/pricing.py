@@ -69,14 +69,21 @@ def failed_quote_report(status: DataFrame) -> DataFrame:
     return status.filter(F.col("status") == "failed").groupBy("error").agg(F.count(F.lit(1)).alias("quotes"))
 
 
-def raw_prices(collapsed: DataFrame, legs: DataFrame) -> DataFrame:
+def raw_prices(quotes: DataFrame, legs: DataFrame) -> DataFrame:
     """Ok quotes of the pairs in ``legs`` (pricing legs of quotable active pairs), in route orientation.
 
-    ``price_quote`` is the second amount over 1e18 whatever the tokens' decimals.
+    An ok copy always beats a failed one, so only ok rows are kept and joined
+    to the (small) legs before the (ts, pair) shuffle that picks the copy with
+    the greatest output.  ``price_quote`` is the second amount over 1e18
+    whatever the tokens' decimals.
     """
-    ok = collapsed.filter(F.col("ok")).select("ts", "pair", "amount_raw")
+    ok = quotes.filter(_ok(F.col("amounts"), F.col("error"))).select(
+        "ts", addr("pair").alias("pair"), F.get("amounts", 1).alias("amount_raw")
+    )
     priced = ok.join(legs.select("pair", "target_token", "quote_token", "token0"), "pair")
-    return priced.select(
+    rank = Window.partitionBy("ts", "pair").orderBy(F.desc_nulls_last("amount_raw"))
+    best = priced.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1)
+    return best.select(
         "ts",
         "pair",
         "target_token",

@@ -8,7 +8,6 @@ partitioned by UTC day.  Quote failures never stop it: they are reported.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +32,7 @@ def failed_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_rows(t: Tables, quotes: DataFrame | None = None) -> DataFrame:
     """Ok quotes of quotable active pairs with their legs and route-orientation price (``quotes`` overrides the root's)."""
-    collapsed = Q.collapse_quotes(t.quotes if quotes is None else quotes)
-    return Q.raw_prices(collapsed, quotable_legs(t))
+    return Q.raw_prices(t.quotes if quotes is None else quotes, quotable_legs(t))
 
 
 def raw_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -91,18 +89,12 @@ def priced_ticks(t: Tables, stored_ticks: DataFrame, quotes: DataFrame | None =
 def record(spark: SparkSession, t: Tables, stored_ticks: DataFrame, ticks_path: str, out: str) -> dict[str, str]:
     """Appends new ticks to ``ticks_path`` (partitioned by tick_date) and reports failed quotes.
 
-    The collapsed quotes feed both the ticks and the failure report, so they
-    are kept (memory, then disk) for the run instead of being read twice.
+    The ticks come from ok quotes only; the report triages every quote.
     """
-    collapsed = Q.collapse_quotes(t.quotes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw = Q.raw_prices(collapsed, quotable_legs(t))
-        fresh = Q.new_ticks(to_usdt(t, Q.suppress_unchanged_first(raw)), stored_ticks).select(*TICK_COLUMNS)
-        append_partitioned(fresh, ticks_path, ["tick_date"], ["pair", "ts"])
-        report = Q.failed_quote_report(Q.quote_status(collapsed))
-        return {"ticks": ticks_path, "failed_quotes": write_snapshot(report, f"{out}/failed_quotes")}
-    finally:
-        collapsed.unpersist()
+    fresh = priced_ticks(t, stored_ticks)
+    append_partitioned(fresh, ticks_path, ["tick_date"], ["pair", "ts"])
+    report = Q.failed_quote_report(Q.quote_status(Q.collapse_quotes(t.quotes)))
+    return {"ticks": ticks_path, "failed_quotes": write_snapshot(report, f"{out}/failed_quotes")}
 
 
 def record_ticks(spark: SparkSession, root: str) -> DataFrame:
