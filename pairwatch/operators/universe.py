@@ -18,8 +18,6 @@ from pairwatch.functions.addresses import addr
 
 QUOTE_ASSET_BROADCAST_LIMIT = 10_000
 
-PAIR_VIEW_COLUMNS = ["pair", "token0", "token1", "start_time", "block_number", "tx_index", "tx_hash"]
-
 
 def normalize_pairs(pairs: DataFrame) -> DataFrame:
     """Pair rows with lower-cased pair and token addresses."""

@@ -17,7 +17,6 @@ from pairwatch.plans.discovery import conform
 from pairwatch.sources.schemas import SCHEMAS
 from pairwatch.streaming.batches import (
     committed_attempts,
-    latest_before,
     mark_committed,
     new_attempt,
     read_committed,
