@@ -262,11 +262,17 @@ def suppress_unchanged_previous(raw: DataFrame) -> DataFrame:
     return kept.drop("day", "prev_in_day", "first_in_day", "prev_day_close", "has_prev_day")
 
 
-def new_ticks(priced: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Tick rows not yet stored: anti-join on (tick_date, ts, pair), so day pruning applies."""
+def new_ticks(priced: DataFrame, ticks: DataFrame, day_partitioned: bool = False) -> DataFrame:
+    """Tick rows not yet stored (anti-join on ts and lower-cased pair), with their UTC ``tick_date``.
+
+    With ``day_partitioned`` the stored table is trusted to keep each tick
+    under the UTC day of its ``ts``; ``tick_date`` then joins too, so a store
+    partitioned by day is pruned to the days the new ticks touch.
+    """
     rows = priced.withColumn("tick_date", utc_date(F.col("ts")))
-    stored = ticks.select("tick_date", "ts", addr("pair").alias("pair"))
-    fresh = rows.join(stored, ["tick_date", "ts", "pair"], "left_anti")
+    keys = ["tick_date", "ts", "pair"] if day_partitioned else ["ts", "pair"]
+    stored = ticks.select(*(["tick_date"] if day_partitioned else []), "ts", addr("pair").alias("pair"))
+    fresh = rows.join(stored, keys, "left_anti")
     return fresh.select(
         "ts",
         "pair",

@@ -15,6 +15,8 @@ share of all ticks costs no more than its share of work.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,9 +129,18 @@ def price_history(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     return t.join(pairs.select("pair"), "pair", "left_semi")
 
 
-def price_window(history: DataFrame, start, until) -> DataFrame:
-    """Ticks with ``start <= ts < until``."""
-    return history.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(until)))
+def price_window(ticks: DataFrame, start, until, day_partitioned: bool = False) -> DataFrame:
+    """Ticks with ``start <= ts < until``; the time filter reaches the Parquet scan.
+
+    With ``day_partitioned`` (a store that keeps each tick under the UTC day of
+    its ``ts``) a ``tick_date`` range is added, so only those day partitions
+    are listed and read.
+    """
+    cond = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(until))
+    if day_partitioned:
+        last = until - timedelta(microseconds=1)
+        cond = cond & F.col("tick_date").between(F.lit(start.date()), F.lit(last.date()))
+    return ticks.filter(cond)
 
 
 def first_targets(ticks: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def pair_price_window(
 ) -> DataFrame:
     """Ticks of active pairs with ``start <= ts < until``; the time filter reaches the scan."""
     t = Tables(spark, root)
-    ticks = t.ticks.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(until)))
+    ticks = X.price_window(t.ticks, start, until)
     return X.price_history(ticks, active_pair_rows(t)).select("ts", "pair", "price_quote", "price_usdt")
 
 

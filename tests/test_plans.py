@@ -37,3 +37,20 @@ def test_views_answer_sql(spark, data_dir):
     assert n == universe.active_pairs(spark, root).count()
     shares = spark.sql("SELECT sum(pct_of_total) AS s FROM risk_flag_stats").first()["s"]
     assert abs(shares - 100.0) < 1e-9
+
+
+def test_day_keys_change_nothing_on_a_consistent_store(spark, data_dir):
+    from datetime import datetime, timezone
+
+    from pairwatch.operators import pricing as Q
+    from pairwatch.operators import series as X
+    from pairwatch.plans.common import Tables
+    from pairwatch.plans.pricing import raw_rows, to_usdt
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    start, until = datetime(2026, 11, 5, tzinfo=timezone.utc), datetime(2026, 11, 7, tzinfo=timezone.utc)
+    plain = X.price_window(t.ticks, start, until)
+    pruned = X.price_window(t.ticks, start, until, day_partitioned=True)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pruned.collect()))
+    priced = to_usdt(t, Q.suppress_unchanged_first(raw_rows(t)))
+    assert Q.new_ticks(priced, t.ticks).count() == Q.new_ticks(priced, t.ticks, day_partitioned=True).count()
