@@ -69,6 +69,21 @@ def failed_quote_report(status: DataFrame) -> DataFrame:
     return status.filter(F.col("status") == "failed").groupBy("error").agg(F.count(F.lit(1)).alias("quotes"))
 
 
+def quote_outcomes(status: DataFrame) -> DataFrame:
+    """Per pair: quotes by status and the ok share (a partial aggregate, so a busy pair costs its share)."""
+    def n(value):
+        return F.count_if(F.col("status") == value)
+
+    agg = status.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        n("ok").alias("ok"),
+        n("no_liquidity").alias("no_liquidity"),
+        n("failed").alias("failed"),
+        n("malformed").alias("malformed"),
+    )
+    return agg.withColumn("ok_share", F.col("ok") / F.col("quotes").cast("double"))
+
+
 def raw_prices(quotes: DataFrame, legs: DataFrame) -> DataFrame:
     """Ok quotes of the pairs in ``legs`` (pricing legs of quotable active pairs), in route orientation.
 

@@ -30,6 +30,11 @@ def failed_quotes(spark: SparkSession, root: str) -> DataFrame:
     return Q.failed_quote_report(quote_status(spark, root))
 
 
+def quote_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair: captured quotes by outcome (ok, no_liquidity, failed, malformed) and the share that priced."""
+    return Q.quote_outcomes(quote_status(spark, root))
+
+
 def raw_rows(t: Tables, quotes: DataFrame | None = None) -> DataFrame:
     """Ok quotes of quotable active pairs with their legs and route-orientation price (``quotes`` overrides the root's)."""
     return Q.raw_prices(t.quotes if quotes is None else quotes, quotable_legs(t))
@@ -129,6 +134,22 @@ SELECT ts, pair,
 FROM cq
 """
 
+QUOTE_OUTCOMES_SQL = f"""
+WITH {QUOTES_CTE},
+st AS (
+    SELECT pair,
+           CASE WHEN ok THEN 'ok'
+                WHEN contains(error, 'INSUFFICIENT_LIQUIDITY') THEN 'no_liquidity'
+                WHEN error IS NOT NULL THEN 'failed'
+                ELSE 'malformed' END AS status
+    FROM cq
+)
+SELECT pair, count(*)::BIGINT AS quotes, count_if(status = 'ok')::BIGINT AS ok,
+       count_if(status = 'no_liquidity')::BIGINT AS no_liquidity, count_if(status = 'failed')::BIGINT AS failed,
+       count_if(status = 'malformed')::BIGINT AS malformed, count_if(status = 'ok') / count(*) AS ok_share
+FROM st GROUP BY pair
+"""
+
 RAW_CTE = (
     QUOTES_CTE
     + """,

@@ -17,7 +17,7 @@ CHECKED = {
         "pricing_legs", "risk_targets", "quote_asset_names", "unquotable_pairs", "quotable_pairs",
     ],
     "pricing": [
-        "quote_status", "raw_prices", "rate_timeline", "usdt_prices", "changed_quotes_first",
+        "quote_status", "quote_outcomes", "raw_prices", "rate_timeline", "usdt_prices", "changed_quotes_first",
         "changed_quotes_previous", "record_ticks",
     ],
     "risk": ["classify_probe_errors"],
