@@ -115,10 +115,12 @@ def raw_prices_target(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     With target decimals ``dt`` and quote decimals ``dq`` (18): ``raw / 10^dq``
     when token0 is the target, else ``10^(2*dt - dq) / raw``.
     """
-    decimals = tokens.select(addr("token").alias("target_token"), F.col("decimals").alias("dt")).filter(
-        F.col("dt").isNotNull()
+    decimals = (
+        tokens.filter(F.col("decimals").isNotNull())
+        .groupBy(addr("token").alias("target_token"))
+        .agg(F.min("decimals").alias("dt"))
     )
-    d = raw.join(decimals.dropDuplicates(["target_token"]), "target_token")
+    d = raw.join(decimals, "target_token")
     token0_is_target = F.col("token0") == F.col("target_token")
     forward = scaled_double(F.col("amount_raw"), -QUOTE_DECIMALS)
     inverse = F.try_divide(
@@ -144,8 +146,9 @@ def _good_rates(rate_quotes: DataFrame, tokens: list[str]) -> DataFrame:
         rate_quotes.filter(F.col("amount_raw").isNotNull())
         .select("ts", addr("quote_token").alias("quote_token"), "amount_raw")
         .filter(F.col("quote_token").isin(tokens))
-        .dropDuplicates(["ts", "quote_token"])
         .select("ts", "quote_token", scaled_double(F.col("amount_raw"), -QUOTE_DECIMALS).alias("rate"))
+        .groupBy("ts", "quote_token")
+        .agg(F.max("rate").alias("rate"))
     )
 
 

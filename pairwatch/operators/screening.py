@@ -127,9 +127,7 @@ def mean_lifespan(screen: DataFrame) -> DataFrame:
 
 def label_hits(screen: DataFrame, targets: DataFrame, tokens: DataFrame, url_prefix: str) -> DataFrame:
     """Passing pairs with their first tick's target token, its registered name and an explorer link."""
-    names = tokens.select(F.lower("token").alias("target_token"), F.col("name").alias("target_name")).dropDuplicates(
-        ["target_token"]
-    )
+    names = tokens.groupBy(F.lower("token").alias("target_token")).agg(F.min("name").alias("target_name"))
     hits = screen.filter(F.col("verdict") == PASS).select("pair")
     return (
         hits.join(targets, "pair", "left")

@@ -36,9 +36,9 @@ def base_units(amount: str, decimals):
 def quote_worklist(legs: DataFrame, tokens: DataFrame, amount: str = "1") -> DataFrame:
     """One quote request per quotable pair (``legs``): route token0 → token1, one whole target token."""
     decimals = (
-        tokens.select(addr("token").alias("target_token"), F.col("decimals").alias("dt"))
-        .filter(F.col("dt").isNotNull())
-        .dropDuplicates(["target_token"])
+        tokens.filter(F.col("decimals").isNotNull())
+        .groupBy(addr("token").alias("target_token"))
+        .agg(F.min("decimals").alias("dt"))
     )
     j = legs.join(decimals, "target_token")
     return j.select(

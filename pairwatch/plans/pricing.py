@@ -178,8 +178,8 @@ SELECT ts, pair, target_token, quote_token, amount_raw, price_quote FROM raw
 RATES_CTE = """
 sweeps AS (SELECT DISTINCT ts FROM quotes),
 good AS (
-    SELECT DISTINCT r.ts, lower(r.quote_token) AS token, CAST(r.amount_raw || 'E-18' AS DOUBLE) AS rate
-    FROM rate_quotes r WHERE r.amount_raw IS NOT NULL
+    SELECT r.ts, lower(r.quote_token) AS token, max(CAST(r.amount_raw || 'E-18' AS DOUBLE)) AS rate
+    FROM rate_quotes r WHERE r.amount_raw IS NOT NULL GROUP BY r.ts, lower(r.quote_token)
 ),
 timeline AS (
     SELECT s.ts, qa.symbol AS quote_symbol, qa.token AS quote_token,

@@ -167,7 +167,12 @@ def token_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     the joins are one-to-one on token.
     """
     t = Tables(spark, root)
-    tokens = U.normalize_tokens(t.tokens).select("token", "name", "symbol").dropDuplicates(["token"])
+    tokens = (
+        U.normalize_tokens(t.tokens)
+        .groupBy("token")
+        .agg(F.min(F.struct("name", "symbol")).alias("t"))
+        .select("token", "t.name", "t.symbol")
+    )
     blocked = U.blocked_tokens(t.risk_flags, t.activity_flags).withColumn("blocked", F.lit(True))
     reasons = (
         t.risk_flags.select(F.lower("token").alias("token"), "reason")
