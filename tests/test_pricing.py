@@ -139,3 +139,20 @@ def test_pricing_legs_rule(spark):
     assert address("b", 4) not in legs
     targets = {r["pair"] for r in U.risk_targets(pairs, quote_assets(spark)).collect()}
     assert targets == {address("b", 1), address("b", 2)}
+
+
+def test_second_pricing_run_appends_nothing(spark, scratch, data_dir):
+    from pairwatch.plans import pricing as P
+    from pairwatch.plans.common import Tables
+    from pairwatch.sources.tables import read_snapshot
+
+    t = Tables(spark, f"{data_dir}/odd")
+    ticks_path = f"{scratch}/ticks"
+    P.record(spark, t, t.ticks, ticks_path, f"{scratch}/one")
+    first = read_snapshot(spark, ticks_path, "ticks").count()
+    assert first > 0
+    stored = t.ticks.unionByName(read_snapshot(spark, ticks_path, "ticks"))
+    P.record(spark, t, stored, ticks_path, f"{scratch}/two")
+    assert read_snapshot(spark, ticks_path, "ticks").count() == first
+    report = spark.read.parquet(f"{scratch}/one/failed_quotes").collect()
+    assert all("INSUFFICIENT_LIQUIDITY" not in (r["error"] or "") for r in report)
