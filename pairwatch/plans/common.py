@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwatch.session import shared_dir
+from pairwatch.sources.schemas import SCHEMAS
 from pairwatch.sources.tables import new_run_id, read_table
 
 
@@ -16,8 +17,8 @@ class Tables:
         self.root = root.rstrip("/")
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(f"no table {name!r}; known tables: {', '.join(sorted(SCHEMAS))}")
         return read_table(self.spark, self.root, name)
 
 
