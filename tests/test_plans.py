@@ -54,3 +54,13 @@ def test_day_keys_change_nothing_on_a_consistent_store(spark, data_dir):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pruned.collect()))
     priced = to_usdt(t, Q.suppress_unchanged_first(raw_rows(t)))
     assert Q.new_ticks(priced, t.ticks).count() == Q.new_ticks(priced, t.ticks, day_partitioned=True).count()
+
+
+def test_command_line_runner_writes_a_result(spark, data_dir, scratch):
+    from pairwatch.__main__ import main
+
+    out = f"{scratch}/funnel"
+    main(["plans.screening.screen_funnel", f"{data_dir}/sf0.001", "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["verdict", "pair_count"]
+    assert written.groupBy().sum("pair_count").first()[0] == universe.active_pairs(spark, f"{data_dir}/sf0.001").count()
