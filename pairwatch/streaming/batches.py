@@ -5,7 +5,9 @@ Each micro-batch writes its output into a fresh attempt folder
 a ``_COMMITTED`` marker.  A batch replayed after a failure finds its committed
 attempt and does nothing; an attempt that died half-way is never read, because
 readers only take committed attempts (the earliest per batch).  Nothing is
-deleted or overwritten, so no reader ever sees a half-written table.
+deleted or overwritten, so no reader ever sees a half-written table.  The
+per-batch checks look at one batch folder only (micro-batch ids are
+consecutive), so their cost does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -36,6 +38,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def _committed_in(spark: SparkSession, base: str, batch_id: int) -> str | None:
+    """The earliest committed attempt of one batch, listing only that batch's folder."""
+    jvm, fs, _ = _fs(spark, base)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id={batch_id:012d}/attempt=*/{MARKER}")
+    names = sorted(status.getPath().getParent().toString() for status in (fs.globStatus(pattern) or []))
+    return names[0] if names else None
+
+
+def is_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
+    """Whether ``batch_id`` already has a committed attempt (a replayed batch then does nothing)."""
+    return _committed_in(spark, base, batch_id) is not None
+
+
 def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
     """Batch id → its committed attempt folder (the earliest, when a replay also committed)."""
     jvm, fs, _ = _fs(spark, base)
@@ -62,7 +77,16 @@ def mark_committed(spark: SparkSession, attempt: str) -> None:
 
 
 def latest_before(spark: SparkSession, base: str, batch_id: int) -> str | None:
-    """The committed attempt of the latest batch before ``batch_id``, if any."""
+    """The committed attempt of the latest batch before ``batch_id``, if any.
+
+    Micro-batch ids are consecutive, so the previous batch is looked up
+    directly; only when it is missing are all batches listed.
+    """
+    if batch_id <= 0:
+        return None
+    previous = _committed_in(spark, base, batch_id - 1)
+    if previous is not None:
+        return previous
     done = {b: p for b, p in committed_attempts(spark, base).items() if b < batch_id}
     return done[max(done)] if done else None
 

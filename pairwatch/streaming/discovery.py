@@ -16,10 +16,11 @@ from pairwatch.plans.common import Tables, run_dir
 from pairwatch.plans.discovery import conform
 from pairwatch.sources.schemas import SCHEMAS
 from pairwatch.streaming.batches import (
-    committed_attempts,
+    is_committed,
+    latest_before,
     mark_committed,
     new_attempt,
-    read_committed,
+    read_latest,
 )
 from pairwatch.streaming.sources import run_until_caught_up, stream_table
 
@@ -31,20 +32,30 @@ def _collapse_events(events: DataFrame) -> DataFrame:
 
 
 def event_handler(spark: SparkSession, out: str):
-    """Emits each creation event once; a copy seen again only re-emits it if it was observed earlier."""
+    """Emits each creation event once; a copy seen again only re-emits it if it was observed earlier.
+
+    Each batch writes the events it emits (``emitted``) and the merged set of
+    all events so far, one per (tx_hash, log_index) at its earliest sighting
+    (``events``); the next batch reads only that merged set.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_attempts(spark, out):
+        if is_committed(spark, out, batch_id):
             return
         attempt = new_attempt(out, batch_id)
         events = R.decode_pair_events(batch)
-        emitted = read_committed(spark, out, "events")
-        if emitted is not None:
-            seen = emitted.groupBy("tx_hash", "log_index").agg(F.min("observed_at").alias("seen_at"))
-            events = events.join(seen, ["tx_hash", "log_index"], "left").filter(
+        previous = latest_before(spark, out, batch_id)
+        if previous is None:
+            merged = events
+        else:
+            seen = spark.read.parquet(f"{previous}/events")
+            earlier = seen.select("tx_hash", "log_index", F.col("observed_at").alias("seen_at"))
+            events = events.join(earlier, ["tx_hash", "log_index"], "left").filter(
                 F.col("seen_at").isNull() | (F.col("observed_at") < F.col("seen_at"))
             ).drop("seen_at")
-        events.write.mode("errorifexists").parquet(f"{attempt}/events")
+            merged = _collapse_events(seen.unionByName(events))
+        events.write.mode("errorifexists").parquet(f"{attempt}/emitted")
+        merged.write.mode("errorifexists").parquet(f"{attempt}/events")
         mark_committed(spark, attempt)
 
     return handle
@@ -59,10 +70,10 @@ def run_pair_stream(spark: SparkSession, source_root: str, out: str, files_per_b
 
 def emitted_events(spark: SparkSession, out: str) -> DataFrame:
     """The events a pair stream under ``out`` has emitted, one per (tx_hash, log_index), earliest sighting."""
-    emitted = read_committed(spark, f"{out}/batches", "events")
+    emitted = read_latest(spark, f"{out}/batches", "events")
     if emitted is None:
         return spark.createDataFrame([], R.decode_pair_events(spark.createDataFrame([], SCHEMAS["receipts"])).schema)
-    return _collapse_events(emitted)
+    return emitted.select(*R.EVENT_COLUMNS)
 
 
 def read_pair_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -97,32 +108,42 @@ def registry_handler(spark: SparkSession, root: str, out: str):
 
     Pairs already in the starting registry are never offered.  A later batch
     may hold an earlier event of a pair (an old block seen late) or an earlier
-    sighting of the same event; it then logs a better version, so the logs'
-    best versions equal the batch discovery job for any split or order.
+    sighting of the same event; it then records a better version.  Each batch
+    writes its new or improved rows (``new_tokens``, ``new_pairs``) and the
+    merged best version per key (``token_log``, ``pair_log``), tokens first;
+    the next batch reads only those merged logs.  The best versions equal the
+    batch discovery job for any split or order.
     """
     static = Tables(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_attempts(spark, out):
+        if is_committed(spark, out, batch_id):
             return
         attempt = new_attempt(out, batch_id)
+        previous = latest_before(spark, out, batch_id)
+        prev_pairs = None if previous is None else spark.read.parquet(f"{previous}/pair_log")
+        prev_tokens = None if previous is None else spark.read.parquet(f"{previous}/token_log")
+
         events = R.decode_pair_events(batch)
         firsts = R.first_event_per_pair(events).join(
             static.pairs.select(F.lower("pair").alias("pair")), "pair", "left_anti"
         )
-        pair_rows = _improvements(firsts, read_committed(spark, out, "pair_log"), "pair", PAIR_KEY)
-        pair_rows.write.mode("errorifexists").parquet(f"{attempt}/pair_candidates")
-        pair_rows = spark.read.parquet(f"{attempt}/pair_candidates")
+        pair_rows = _improvements(firsts, prev_pairs, "pair", PAIR_KEY)
+        pair_rows.write.mode("errorifexists").parquet(f"{attempt}/new_pairs")
+        pair_rows = spark.read.parquet(f"{attempt}/new_pairs")
 
         legs = pair_rows.select(
             F.posexplode(F.array("token0", "token1")).alias("leg", "token"),
             "block_number", "tx_index", "log_index", "observed_at", "block_hash", "tx_hash",
         ).join(static.tokens.select(F.lower("token").alias("token")), "token", "left_anti")
-        token_rows = _improvements(
-            _best(legs, "token", TOKEN_KEY), read_committed(spark, out, "token_log"), "token", TOKEN_KEY
-        )
-        token_rows.write.mode("errorifexists").parquet(f"{attempt}/token_log")
-        pair_rows.write.mode("errorifexists").parquet(f"{attempt}/pair_log")
+        token_rows = _improvements(_best(legs, "token", TOKEN_KEY), prev_tokens, "token", TOKEN_KEY)
+        token_rows.write.mode("errorifexists").parquet(f"{attempt}/new_tokens")
+        token_rows = spark.read.parquet(f"{attempt}/new_tokens")
+
+        tokens = token_rows if prev_tokens is None else _best(prev_tokens.unionByName(token_rows), "token", TOKEN_KEY)
+        pairs = pair_rows if prev_pairs is None else _best(prev_pairs.unionByName(pair_rows), "pair", PAIR_KEY)
+        tokens.write.mode("errorifexists").parquet(f"{attempt}/token_log")
+        pairs.write.mode("errorifexists").parquet(f"{attempt}/pair_log")
         mark_committed(spark, attempt)
 
     return handle
@@ -140,7 +161,7 @@ def run_registry_stream(
 def appended(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
     """Rows a registry stream appended to ``table`` ('pairs' or 'tokens') over all its batches."""
     if table == "pairs":
-        log = read_committed(spark, f"{out}/batches", "pair_log")
+        log = read_latest(spark, f"{out}/batches", "pair_log")
         if log is None:
             return spark.createDataFrame([], SCHEMAS["pairs"]).select(*R.PAIR_COLUMNS)
         best = _best(log, "pair", PAIR_KEY)
@@ -148,7 +169,7 @@ def appended(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
             "pair", "token0", "token1", F.col("observed_at").alias("start_time"),
             F.lit(None).cast("timestamp").alias("end_time"), "block_number", "block_hash", "tx_index", "tx_hash",
         )
-    log = read_committed(spark, f"{out}/batches", "token_log")
+    log = read_latest(spark, f"{out}/batches", "token_log")
     if log is None:
         return spark.createDataFrame([], SCHEMAS["tokens"]).select(*NEW_TOKEN_COLUMNS)
     best = _best(log, "token", TOKEN_KEY)

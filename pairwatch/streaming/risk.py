@@ -19,6 +19,7 @@ from pairwatch.operators import risk as K
 from pairwatch.plans.common import Tables, run_dir
 from pairwatch.streaming.batches import (
     committed_attempts,
+    is_committed,
     latest_before,
     mark_committed,
     new_attempt,
@@ -37,7 +38,7 @@ def risk_handler(spark: SparkSession, root: str, out: str):
     static = Tables(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_attempts(spark, out):
+        if is_committed(spark, out, batch_id):
             return
         d = K.decode_probes(batch).persist(StorageLevel.MEMORY_AND_DISK)
         summary = K.verdict_summary(K.risk_verdicts(d))
