@@ -22,7 +22,7 @@ from pairwatch.streaming.batches import (
     new_attempt,
     read_latest,
 )
-from pairwatch.streaming.sources import run_until_caught_up, stream_table
+from pairwatch.streaming.sources import start, stream_table
 
 
 def _collapse_events(events: DataFrame) -> DataFrame:
@@ -61,11 +61,18 @@ def event_handler(spark: SparkSession, out: str):
     return handle
 
 
-def run_pair_stream(spark: SparkSession, source_root: str, out: str, files_per_batch: int | None = None) -> str:
-    """Consumes the receipts available under ``source_root``; resumes from ``out``'s checkpoint."""
+def run_pair_stream(
+    spark: SparkSession, source_root: str, out: str, files_per_batch: int | None = None, every: str | None = None
+):
+    """Consumes the receipts under ``source_root``, resuming from ``out``'s checkpoint.
+
+    Without ``every`` it processes what is available and returns ``out``; with
+    ``every`` (e.g. '2 seconds') it returns the running query, which keeps
+    picking up new receipt files.
+    """
     stream = stream_table(spark, source_root, "receipts", files_per_batch)
-    run_until_caught_up(stream, f"{out}/checkpoint", event_handler(spark, f"{out}/batches"))
-    return out
+    query = start(stream, f"{out}/checkpoint", event_handler(spark, f"{out}/batches"), every)
+    return query if every else out
 
 
 def emitted_events(spark: SparkSession, out: str) -> DataFrame:
@@ -150,12 +157,20 @@ def registry_handler(spark: SparkSession, root: str, out: str):
 
 
 def run_registry_stream(
-    spark: SparkSession, root: str, source_root: str, out: str, files_per_batch: int | None = None
-) -> str:
-    """Consumes the receipts available under ``source_root`` into the registry logs; resumes from ``out``."""
+    spark: SparkSession,
+    root: str,
+    source_root: str,
+    out: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+):
+    """Consumes the receipts under ``source_root`` into the registry logs, resuming from ``out``.
+
+    Returns ``out`` once caught up, or the running query when ``every`` is given.
+    """
     stream = stream_table(spark, source_root, "receipts", files_per_batch)
-    run_until_caught_up(stream, f"{out}/checkpoint", registry_handler(spark, root, f"{out}/batches"))
-    return out
+    query = start(stream, f"{out}/checkpoint", registry_handler(spark, root, f"{out}/batches"), every)
+    return query if every else out
 
 
 def appended(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pairwatch.streaming.batches import (
     new_attempt,
     read_latest,
 )
-from pairwatch.streaming.sources import run_until_caught_up, stream_table
+from pairwatch.streaming.sources import start, stream_table
 
 
 def merge_firsts(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -61,11 +61,21 @@ def risk_handler(spark: SparkSession, root: str, out: str):
     return handle
 
 
-def run_risk_stream(spark: SparkSession, root: str, source_root: str, out: str, files_per_batch: int | None = None) -> str:
-    """One periodic run: consumes the probes available now, then stops."""
+def run_risk_stream(
+    spark: SparkSession,
+    root: str,
+    source_root: str,
+    out: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+):
+    """One periodic run: consumes the probes available now, then stops (returns ``out``).
+
+    With ``every`` the query keeps running on that trigger and is returned.
+    """
     stream = stream_table(spark, source_root, "probe_responses", files_per_batch)
-    run_until_caught_up(stream, f"{out}/checkpoint", risk_handler(spark, root, f"{out}/batches"))
-    return out
+    query = start(stream, f"{out}/checkpoint", risk_handler(spark, root, f"{out}/batches"), every)
+    return query if every else out
 
 
 def current_table(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:

@@ -80,3 +80,17 @@ def test_risk_runs_equal_batch(spark, root, scratch, late_first):
                      K.record_taxes(spark, root))
     assert same_rows(SR.current_table(spark, root, out, "token_gas").select("token", "buy_gas", "sell_gas"),
                      K.record_gas(spark, root))
+
+
+def test_polling_stream_picks_up_new_files(spark, scratch, data_dir):
+    root = f"{data_dir}/sf0.001"
+    landing = f"{scratch}/landing"
+    second = land(spark, root, "receipts", landing, "observed_at", False)
+    query = SD.run_pair_stream(spark, landing, f"{scratch}/events", every="1 second")
+    try:
+        query.processAllAvailable()
+        second()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert same_rows(SD.emitted_events(spark, f"{scratch}/events"), D.decode_pair_events(spark, root))
