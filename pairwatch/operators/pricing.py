@@ -137,7 +137,7 @@ def raw_prices_target(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-RATE_BUCKET_SECONDS = 60
+RATE_BUCKET_SECONDS = (60, 600, 3600)
 RATE_INTERVAL_BROADCAST_ROWS = 2_000_000
 
 
@@ -156,16 +156,34 @@ def _bucket(ts, seconds: int):
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
 
 
-def with_rates(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame, bucket_seconds: int = RATE_BUCKET_SECONDS) -> DataFrame:
+def _interval_buckets(intervals: DataFrame, seconds: int) -> DataFrame:
+    return intervals.select(
+        F.col("quote_token").alias("iv_token"),
+        "start",
+        "end",
+        F.col("rate").alias("iv_rate"),
+        F.explode(F.sequence(_bucket(F.col("start"), seconds), _bucket(F.col("end"), seconds))).alias("iv_bucket"),
+    )
+
+
+def with_rates(
+    rows: DataFrame,
+    rate_quotes: DataFrame,
+    quote_assets: DataFrame,
+    bucket_seconds: tuple[int, ...] = RATE_BUCKET_SECONDS,
+) -> DataFrame:
     """Adds ``rate``: the USDT rate of the row's ``quote_token`` as of its ``ts`` (USDT is 1).
 
     Each good refresh holds from its time until the next one; those intervals
-    are cut into ``bucket_seconds`` buckets (their number grows with the time
-    span and the number of quote assets, not with the number of quotes) and
-    the rows join them on (quote asset, bucket) with ``start <= ts < end``.
-    After the last refresh its rate holds; before the first there is none.
-    The interval table is broadcast when its counted size allows, so the quote
-    rows are neither shuffled nor windowed; otherwise it is a shuffle join.
+    are cut into time buckets (their number grows with the time span and the
+    number of quote assets, not with the number of quotes) and the rows join
+    them on (quote asset, bucket) with ``start <= ts < end``.  After the last
+    refresh its rate holds; before the first there is none.
+
+    The finest bucket width in ``bucket_seconds`` whose counted interval table
+    fits ``RATE_INTERVAL_BROADCAST_ROWS`` is broadcast, so the quote rows are
+    neither shuffled nor windowed; if none fits, the coarsest width is used in
+    a shuffle join (AQE splits a hot bucket).
     """
     assets = quote_asset_list(quote_assets)
     others = [tok for sym, tok in assets if sym != USDT]
@@ -174,22 +192,19 @@ def with_rates(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame,
     following = Window.partitionBy("quote_token").orderBy("ts")
     intervals = obs.select(
         "quote_token", F.col("ts").alias("start"), F.lead("ts").over(following).alias("end"), "rate"
-    )
-    closed = intervals.filter(F.col("end").isNotNull()).select(
-        F.col("quote_token").alias("iv_token"),
-        "start",
-        "end",
-        F.col("rate").alias("iv_rate"),
-        F.explode(F.sequence(_bucket(F.col("start"), bucket_seconds), _bucket(F.col("end"), bucket_seconds))).alias(
-            "iv_bucket"
-        ),
-    )
-    if closed.count() <= RATE_INTERVAL_BROADCAST_ROWS:
-        closed = F.broadcast(closed)
+    ).filter(F.col("end").isNotNull())
+    closed, width = None, bucket_seconds[-1]
+    for seconds in bucket_seconds:
+        candidate = _interval_buckets(intervals, seconds)
+        if candidate.count() <= RATE_INTERVAL_BROADCAST_ROWS:
+            closed, width = F.broadcast(candidate), seconds
+            break
+    if closed is None:
+        closed = _interval_buckets(intervals, width)
     last = obs.groupBy("quote_token").agg(F.max("ts").alias("last_ts"), F.max_by("rate", "ts").alias("last_rate"))
     last = F.broadcast(last.select(F.col("quote_token").alias("lt_token"), "last_ts", "last_rate"))
 
-    keyed = rows.withColumn("_bucket", _bucket(F.col("ts"), bucket_seconds))
+    keyed = rows.withColumn("_bucket", _bucket(F.col("ts"), width))
     cond = (
         (keyed["quote_token"] == closed["iv_token"])
         & (keyed["_bucket"] == closed["iv_bucket"])

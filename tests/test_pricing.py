@@ -156,3 +156,17 @@ def test_second_pricing_run_appends_nothing(spark, scratch, data_dir):
     assert read_snapshot(spark, ticks_path, "ticks").count() == first
     report = spark.read.parquet(f"{scratch}/one/failed_quotes").collect()
     assert all("INSUFFICIENT_LIQUIDITY" not in (r["error"] or "") for r in report)
+
+
+def test_rate_lookup_is_the_same_for_every_bucket_width(spark, data_dir, monkeypatch):
+    from pairwatch.plans.common import Tables
+    from pairwatch.plans.pricing import raw_rows
+
+    t = Tables(spark, f"{data_dir}/odd")
+    rows = raw_rows(t)
+    fine = Q.with_rates(rows, t.rate_quotes, t.quote_assets).select("ts", "pair", "rate")
+    coarse = Q.with_rates(rows, t.rate_quotes, t.quote_assets, bucket_seconds=(3600,)).select("ts", "pair", "rate")
+    assert sorted(map(tuple, fine.collect())) == sorted(map(tuple, coarse.collect()))
+    monkeypatch.setattr(Q, "RATE_INTERVAL_BROADCAST_ROWS", 0)
+    shuffled = Q.with_rates(rows, t.rate_quotes, t.quote_assets).select("ts", "pair", "rate")
+    assert sorted(map(tuple, fine.collect())) == sorted(map(tuple, shuffled.collect()))
