@@ -64,3 +64,20 @@ def test_command_line_runner_writes_a_result(spark, data_dir, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["verdict", "pair_count"]
     assert written.groupBy().sum("pair_count").first()[0] == universe.active_pairs(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    import os
+
+    from pairwatch.session import shared_dir
+
+    before = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        spark.conf.set("spark.checkpoint.dir", "/tmp/pairwatch-shared-test/")
+        assert shared_dir(spark) == "/tmp/pairwatch-shared-test"
+        spark.conf.unset("spark.checkpoint.dir")
+        made = shared_dir(spark)
+        assert os.path.isdir(made) and spark.conf.get("spark.checkpoint.dir") == made
+    finally:
+        if before is not None:
+            spark.conf.set("spark.checkpoint.dir", before)
