@@ -2,7 +2,7 @@
 
 Jobs that write snapshots or checkpoints put them under the folder the cluster
 names in ``spark.checkpoint.dir``.  Only a local session without that setting
-gets a fresh scratch folder of its own.
+gets a scratch folder of its own.
 """
 
 from __future__ import annotations
@@ -37,19 +37,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pairw
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and job output: ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new scratch folder, which is then
-    recorded in the setting; a cluster session without it is an error.
+    A local session without the setting gets one scratch folder of its own
+    for the application (the setting cannot change on a running session); a
+    cluster session without it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="pairwatch-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="pairwatch-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(_LOCAL_DIRS[app])
+    return _LOCAL_DIRS[app]

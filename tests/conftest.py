@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -11,12 +10,7 @@ from pairwatch.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=4, shuffle_partitions=8, app="pairwatch-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="pairwatch-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
-    yield s
+    yield local_session(cores=4, shuffle_partitions=8, app="pairwatch-tests")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Plan shape checks: the properties the jobs rely on to scale."""
 
+import pytest
+
 from pairwatch.plans import screening, universe
 
 
@@ -68,16 +70,21 @@ def test_command_line_runner_writes_a_result(spark, data_dir, scratch):
 
 def test_shared_dir_comes_from_the_session(spark):
     import os
+    import types
+
+    from pairwatch import session
+
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert session.shared_dir(spark) == configured.rstrip("/")
+
+    def fake(master):
+        sc = types.SimpleNamespace(
+            master=master, applicationId=f"app-{master}", getCheckpointDir=lambda: "set", setCheckpointDir=print
+        )
+        return types.SimpleNamespace(conf=types.SimpleNamespace(get=lambda key, default=None: None), sparkContext=sc)
 
-    from pairwatch.session import shared_dir
-
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        spark.conf.set("spark.checkpoint.dir", "/tmp/pairwatch-shared-test/")
-        assert shared_dir(spark) == "/tmp/pairwatch-shared-test"
-        spark.conf.unset("spark.checkpoint.dir")
-        made = shared_dir(spark)
-        assert os.path.isdir(made) and spark.conf.get("spark.checkpoint.dir") == made
-    finally:
-        if before is not None:
-            spark.conf.set("spark.checkpoint.dir", before)
+    local = session.shared_dir(fake("local[2]"))
+    assert os.path.isdir(local) and session.shared_dir(fake("local[2]")) == local
+    with pytest.raises(RuntimeError):
+        session.shared_dir(fake("spark://cluster:7077"))
