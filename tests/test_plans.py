@@ -88,3 +88,20 @@ def test_shared_dir_comes_from_the_session(spark):
     assert os.path.isdir(local) and session.shared_dir(fake("local[2]")) == local
     with pytest.raises(RuntimeError):
         session.shared_dir(fake("spark://cluster:7077"))
+
+
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, data_dir):
+    import oracle
+
+    root = f"{data_dir}/odd"
+    jobs = [screening.daily_price_bars, screening.hourly_price_bars, screening.series_span, screening.bar_feed]
+    base = [sorted(oracle.rows_of_spark(job(spark, root)), key=oracle._key) for job in jobs]
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        other = [sorted(oracle.rows_of_spark(job(spark, root)), key=oracle._key) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert other == base
