@@ -43,13 +43,12 @@ def collapse_quotes(quotes: DataFrame) -> DataFrame:
         _ok(F.col("amounts"), F.col("error")).alias("ok"),
         F.get("amounts", 1).alias("amount_raw"),
         "error",
-        "amounts",
     )
     rank = Window.partitionBy("ts", "pair").orderBy(
-        F.desc("ok"), F.desc_nulls_last("amount_raw"), F.desc_nulls_last("error"), F.desc_nulls_last("amounts")
+        F.desc("ok"), F.desc_nulls_last("amount_raw"), F.desc_nulls_last("error")
     )
     return q.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1).select(
-        "ts", "pair", "ok", "amounts", "error", "amount_raw"
+        "ts", "pair", "ok", "error", "amount_raw"
     )
 
 
