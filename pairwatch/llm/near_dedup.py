@@ -34,10 +34,10 @@ SHINGLE = 5
 PERCENT = 75
 BANDS = 40
 ROWS = 4
-SAMPLES = 1024
-SKETCH_LONGS = 16
-#: Pairs at similarity 0.75 differ in 323 of the 1024 bits on average, with a deviation of 16; at 0.66 in 393.
-MAX_DIFFERING_BITS = 388
+SAMPLES = 2048
+SKETCH_LONGS = 32
+#: Pairs at similarity 0.75 differ in 647 of the 2048 bits on average, with a deviation of 23; at 0.68 in 740.
+MAX_DIFFERING_BITS = 740
 
 _SEEDS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SIGNATURE = "doc_id long, n_shingles long, set_id string, bands array<long>, sketch array<long>"
