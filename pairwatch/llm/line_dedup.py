@@ -1,14 +1,14 @@
 """Near-duplicate lines, with Spark SQL functions alone.
 
-Lines are normalised: lower case, runs of anything but letters and digits as one
-space.  Lines that are then equal are one class.  The SimHash of a line has 63
+A line counts as its lower-cased words, which are runs of letters and digits.
+Lines with equal words are one class.  The SimHash of a line has 63
 bits, each the majority of that bit over the hashes of its words, so lines with
 most words in common differ in few bits.
 
 Cut the bits into five blocks: two lines that differ in at most three bits agree
 in at least two whole blocks.  So each pair of blocks is a join key, ten in all,
-and no such pair of lines is missed.  Candidates are confirmed by their edit
-distance, and of every connected group the first line stays.
+and no such pair of lines is missed.  Candidates are confirmed by the edit
+distance of their words, and of every connected group the first line stays.
 """
 
 from __future__ import annotations
@@ -29,19 +29,26 @@ MAX_EDIT_SHARE = 0.1
 _THIRDS = 1 | 1 << 21 | 1 << 42
 
 
-def normalise(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def words_of(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+
+
+def as_letters(words: Column) -> Column:
+    """One letter per word, out of 16,384, so that an edit distance counts words."""
+    codes = F.transform(words, lambda word: F.hex(F.hash(word).bitwiseAND(F.lit(0x3FFF)) + F.lit(0x4E00)))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def with_simhash(lines: DataFrame) -> DataFrame:
-    """(doc_id, line, node, words, bits) from (doc_id, line, text): the text's hash, word count and SimHash.
+    """(doc_id, line, node, words, bits) from (doc_id, line, raw): the hash, number and SimHash of a line's words.
 
     ``bits`` holds 63 bits, each the majority of that bit over the word hashes.
     """
-    word = F.explode(F.split("text", " ")).alias("word")
-    hashes = lines.select("doc_id", "line", F.xxhash64("text").alias("node"), word).withColumn("h", F.xxhash64("word"))
+    own = lines.select("doc_id", "line", words_of(F.col("raw")).alias("words"))
+    hashes = own.select("doc_id", "line", F.xxhash64("words").alias("node"), F.explode_outer("words").alias("word"))
+    hashes = hashes.withColumn("h", F.xxhash64("word"))
     counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_THIRDS))).alias(f"s{i}") for i in range(21)]
-    summed = hashes.groupBy("doc_id", "line", "node").agg(F.count("*").alias("words"), *counts)
+    summed = hashes.groupBy("doc_id", "line", "node").agg(F.count("word").alias("words"), *counts)
 
     def majorities(total: Column) -> Column:
         third = [F.shiftrightunsigned(total, 21 * i).bitwiseAND(F.lit((1 << 21) - 1)) for i in range(3)]
@@ -69,13 +76,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Of lines that are near copies of each other, directly or through others,
     the one with the smallest (doc_id, number) stays.  Lines of fewer than five
     words always stay.  Two lines are near copies when their SimHashes differ in
-    at most three bits and a tenth of the longer one's characters, or fewer, need
+    at most three bits and a tenth of the longer one's words, or fewer, need
     editing.  A null text is one empty line.  ``doc_id`` must be unique and not
     null; other columns are ignored.
     """
     lines = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "raw"))
-    spelled = lines.select("doc_id", "line", normalise(F.col("raw")).alias("text"))
-    hashed = keep(with_simhash(spelled), "line-hashes")
+    hashed = keep(with_simhash(lines), "line-hashes")
     classes = keep(
         hashed.where(F.col("words") >= FEWEST_WORDS)
         .groupBy("node")
@@ -86,10 +92,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         first = classes.join(wanted, "node").select("node", "first.doc_id", "first.line")
-        texts = keep(spelled.join(first, ["doc_id", "line"]).select("node", "text"), "line-texts")
-        most = (F.greatest(F.length("text_a"), F.length("text_b")) * MAX_EDIT_SHARE).cast("int")
-        sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return sides.where(F.levenshtein("text_a", "text_b") <= most).select("a", "b")
+        raw = lines.join(first, ["doc_id", "line"])
+        letters = keep(raw.select("node", as_letters(words_of(F.col("raw"))).alias("letters")), "line-letters")
+        sides = pairs.join(letters.toDF("a", "one"), "a").join(letters.toDF("b", "other"), "b")
+        most = F.greatest(F.length("one"), F.length("other")) * MAX_EDIT_SHARE
+        return sides.where(F.levenshtein("one", "other") <= most).select("a", "b")
 
     found = connect(
         classes.select("node", F.explode(_block_keys(F.col("traits"))).alias("key")),
