@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -39,23 +38,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder(dict):
-    """Token ids of whole texts; the ids of each word are computed once and kept while there is room."""
+    """Token ids of whole texts; the ids of each word are computed once and kept while there is room.
+
+    No token crosses the space before a word, so words with that space encode
+    alone.  That is not so for longer runs of blanks; texts with a blank between
+    two spaces are encoded in one go.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.end = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
-        self.words = regex.compile(SPLIT)
         self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word.isspace():
+            raise BlankWord
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.merge(word), self.dtype).tobytes()
+        ids = self[word] = np.array(self.merge(" " + word), self.dtype).tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(text))), self.dtype)
+        first, *rest = text.split(" ")
+        try:
+            later = b"".join(map(self.__getitem__, rest))
+        except BlankWord:
+            return np.array(self.merge(text), self.dtype)
+        return np.append(np.array(self.merge(first), self.dtype), np.frombuffer(later, self.dtype))
+
+
+class BlankWord(Exception):
+    """Two spaces have nothing but blanks between them."""
 
 
 class FreeRoom:
