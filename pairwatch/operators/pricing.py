@@ -14,13 +14,15 @@ per-day table, and rates come from a join with bucketed refresh intervals.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwatch.functions.addresses import addr
 from pairwatch.functions.amounts import is_zero_amount, scaled_double
 from pairwatch.functions.times import utc_date
-from pairwatch.operators.universe import quote_asset_list
+from pairwatch.operators.universe import quote_asset_table
 
 QUOTE_DECIMALS = 18
 USDT = "USDT"
@@ -68,6 +70,17 @@ def failed_quote_report(status: DataFrame) -> DataFrame:
     return status.filter(F.col("status") == "failed").groupBy("error").agg(F.count(F.lit(1)).alias("quotes"))
 
 
+def failed_quotes(quotes: DataFrame) -> DataFrame:
+    """The failed quotes alone, as :func:`quote_status` gives them.
+
+    Only quotes that are not ok are collapsed; those with an ok copy go.
+    """
+    ok = _ok(F.col("amounts"), F.col("error"))
+    failed = quote_status(collapse_quotes(quotes.filter(~ok))).filter(F.col("status") == "failed")
+    answered = quotes.filter(ok).select("ts", addr("pair").alias("pair")).join(failed, ["ts", "pair"], "left_semi")
+    return failed.join(answered, ["ts", "pair"], "left_anti")
+
+
 def quote_outcomes(status: DataFrame) -> DataFrame:
     """Per pair: quotes by status and the ok share (a partial aggregate, so a busy pair costs its share)."""
     def n(value):
@@ -136,84 +149,63 @@ def raw_prices_target(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-RATE_BUCKET_SECONDS = (60, 600, 3600)
-RATE_INTERVAL_BROADCAST_ROWS = 2_000_000
+RATE_BUCKET_SECONDS = 60
+ALWAYS = datetime(1, 1, 2, tzinfo=timezone.utc)
 
 
-def _good_rates(rate_quotes: DataFrame, tokens: list[str]) -> DataFrame:
+def _good_rates(rate_quotes: DataFrame, assets: DataFrame) -> DataFrame:
+    known = assets.select(F.col("qa_token").alias("quote_token"))
     return (
         rate_quotes.filter(F.col("amount_raw").isNotNull())
         .select("ts", addr("quote_token").alias("quote_token"), "amount_raw")
-        .filter(F.col("quote_token").isin(tokens))
+        .join(known, "quote_token", "left_semi")
         .select("ts", "quote_token", scaled_double(F.col("amount_raw"), -QUOTE_DECIMALS).alias("rate"))
         .groupBy("ts", "quote_token")
         .agg(F.max("rate").alias("rate"))
     )
 
 
-def _bucket(ts, seconds: int):
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
-
-
-def _interval_buckets(intervals: DataFrame, seconds: int) -> DataFrame:
-    return intervals.select(
-        F.col("quote_token").alias("iv_token"),
-        "start",
-        "end",
-        F.col("rate").alias("iv_rate"),
-        F.explode(F.sequence(_bucket(F.col("start"), seconds), _bucket(F.col("end"), seconds))).alias("iv_bucket"),
-    )
+def _bucket(ts):
+    return F.floor(F.unix_micros(ts) / F.lit(RATE_BUCKET_SECONDS * 1_000_000))
 
 
-def with_rates(
-    rows: DataFrame,
-    rate_quotes: DataFrame,
-    quote_assets: DataFrame,
-    bucket_seconds: tuple[int, ...] = RATE_BUCKET_SECONDS,
-) -> DataFrame:
+def with_rates(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame) -> DataFrame:
     """Adds ``rate``: the USDT rate of the row's ``quote_token`` as of its ``ts`` (USDT is 1).
 
     Each good refresh holds from its time until the next one; those intervals
-    are cut into time buckets (their number grows with the time span and the
-    number of quote assets, not with the number of quotes) and the rows join
-    them on (quote asset, bucket) with ``start <= ts < end``.  After the last
-    refresh its rate holds; before the first there is none.
-
-    The finest bucket width in ``bucket_seconds`` whose counted interval table
-    fits ``RATE_INTERVAL_BROADCAST_ROWS`` is broadcast, so the quote rows are
-    neither shuffled nor windowed; if none fits, the coarsest width is used in
-    a shuffle join (AQE splits a hot bucket).
+    are cut into one-minute buckets (their number grows with the time span and
+    the number of quote assets, not with the number of quotes) and the rows
+    join them on (quote asset, bucket) with ``start <= ts < end``.  After the
+    last refresh its rate holds; before the first there is none.  USDT joins as
+    an asset whose one rate has always held.
     """
-    assets = quote_asset_list(quote_assets)
-    others = [tok for sym, tok in assets if sym != USDT]
-    usdt = [tok for sym, tok in assets if sym == USDT]
-    obs = _good_rates(rate_quotes, others)
+    assets = quote_asset_table(quote_assets)
+    obs = _good_rates(rate_quotes, assets.filter(F.col("quote_symbol") != USDT))
     following = Window.partitionBy("quote_token").orderBy("ts")
-    intervals = obs.select(
-        "quote_token", F.col("ts").alias("start"), F.lead("ts").over(following).alias("end"), "rate"
-    ).filter(F.col("end").isNotNull())
-    closed, width = None, bucket_seconds[-1]
-    for seconds in bucket_seconds:
-        candidate = _interval_buckets(intervals, seconds)
-        if candidate.count() <= RATE_INTERVAL_BROADCAST_ROWS:
-            closed, width = F.broadcast(candidate), seconds
-            break
-    if closed is None:
-        closed = _interval_buckets(intervals, width)
+    intervals = (
+        obs.select("quote_token", F.col("ts").alias("start"), F.lead("ts").over(following).alias("end"), "rate")
+        .filter(F.col("end").isNotNull())
+        .select(
+            F.col("quote_token").alias("iv_token"),
+            "start",
+            "end",
+            F.col("rate").alias("iv_rate"),
+            F.explode(F.sequence(_bucket(F.col("start")), _bucket(F.col("end")))).alias("iv_bucket"),
+        )
+    )
     last = obs.groupBy("quote_token").agg(F.max("ts").alias("last_ts"), F.max_by("rate", "ts").alias("last_rate"))
-    last = F.broadcast(last.select(F.col("quote_token").alias("lt_token"), "last_ts", "last_rate"))
+    usdt = assets.filter(F.col("quote_symbol") == USDT).select("qa_token", F.lit(ALWAYS), F.lit(1.0))
+    last = last.union(usdt).toDF("lt_token", "last_ts", "last_rate")
 
-    keyed = rows.withColumn("_bucket", _bucket(F.col("ts"), width))
+    keyed = rows.withColumn("_bucket", _bucket(F.col("ts")))
     cond = (
-        (keyed["quote_token"] == closed["iv_token"])
-        & (keyed["_bucket"] == closed["iv_bucket"])
-        & (closed["start"] <= keyed["ts"])
-        & (keyed["ts"] < closed["end"])
+        (keyed["quote_token"] == intervals["iv_token"])
+        & (keyed["_bucket"] == intervals["iv_bucket"])
+        & (intervals["start"] <= keyed["ts"])
+        & (keyed["ts"] < intervals["end"])
     )
-    j = keyed.join(closed, cond, "left").join(last, keyed["quote_token"] == last["lt_token"], "left")
+    j = keyed.join(intervals, cond, "left").join(last, keyed["quote_token"] == last["lt_token"], "left")
     rate = F.coalesce(F.col("iv_rate"), F.when(F.col("ts") >= F.col("last_ts"), F.col("last_rate")))
-    if usdt:
-        rate = F.when(F.col("quote_token") == F.lit(usdt[0]), F.lit(1.0)).otherwise(rate)
     return j.withColumn("rate", rate).drop(
         "_bucket", "iv_token", "start", "end", "iv_rate", "iv_bucket", "lt_token", "last_ts", "last_rate"
     )
@@ -225,13 +217,9 @@ def rate_timeline(sweeps: DataFrame, rate_quotes: DataFrame, quote_assets: DataF
     A failed refresh (null amount) is skipped, so the previous rate holds; the
     rate is null before an asset's first good refresh; USDT is always 1.
     """
-    assets = quote_asset_list(quote_assets)
-    symbols = F.create_map(*[x for sym, tok in assets for x in (F.lit(tok), F.lit(sym))])
-    keys = sweeps.select("ts").distinct().select(
-        "ts", F.explode(F.array(*[F.lit(tok) for _, tok in assets])).alias("quote_token")
-    )
-    rates = with_rates(keys, rate_quotes, quote_assets)
-    return rates.select("ts", symbols[F.col("quote_token")].alias("quote_symbol"), "quote_token", "rate")
+    assets = quote_asset_table(quote_assets).withColumnRenamed("qa_token", "quote_token")
+    keys = sweeps.select("ts").distinct().crossJoin(assets)
+    return with_rates(keys, rate_quotes, quote_assets).select("ts", "quote_symbol", "quote_token", "rate")
 
 
 def usdt_prices(rated: DataFrame) -> DataFrame:
@@ -294,6 +282,12 @@ def suppress_unchanged_previous(raw: DataFrame) -> DataFrame:
     return kept.drop("day", "prev_in_day", "first_in_day", "prev_day_close", "has_prev_day")
 
 
+def ticks_during(ticks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored ticks between the first and last ``ts`` of ``rows``; the range reaches the scan of ``ticks``."""
+    first, last = rows.agg(F.min("ts"), F.max("ts")).first()
+    return ticks.filter(F.col("ts").between(F.lit(first), F.lit(last)))
+
+
 def new_ticks(priced: DataFrame, ticks: DataFrame, day_partitioned: bool = False) -> DataFrame:
     """Tick rows not yet stored (anti-join on ts and lower-cased pair), with their UTC ``tick_date``.
 

@@ -260,17 +260,18 @@ def new_tokens(new_pair_rows: DataFrame, events: DataFrame, tokens: DataFrame, m
 def resolve_abis(responses: DataFrame) -> DataFrame:
     """Contract interface per address from captured explorer answers.
 
-    A usable answer is a JSON object whose ``status`` is present and not '0' and
+    A usable answer is a JSON object whose ``status`` is present and not the string '0' and
     whose ``result`` is a string.  The latest usable answer wins; with none, the
     standard token interface applies (``abi`` null, ``from_explorer`` false).
     """
     parsed = F.try_parse_json("body")
-    status = F.try_variant_get(parsed, "$.status", "string")
+    status = F.try_variant_get(parsed, "$.status", "variant")
+    refused = (F.schema_of_variant(status) == "STRING") & (F.try_variant_get(parsed, "$.status", "string") == "0")
     result_v = F.try_variant_get(parsed, "$.result", "variant")
     usable = (
         F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
         & status.isNotNull()
-        & (status != "0")
+        & ~refused
         & F.coalesce(F.schema_of_variant(result_v) == "STRING", F.lit(False))
     )
     answers = responses.select(

@@ -125,14 +125,16 @@ def mean_lifespan(screen: DataFrame) -> DataFrame:
     )
 
 
-def label_hits(screen: DataFrame, targets: DataFrame, tokens: DataFrame, url_prefix: str) -> DataFrame:
-    """Passing pairs with their first tick's target token, its registered name and an explorer link."""
+def hits(screen: DataFrame) -> DataFrame:
+    """The pairs that pass the screen."""
+    return screen.filter(F.col("verdict") == PASS).select("pair")
+
+
+def label_hits(targets: DataFrame, tokens: DataFrame, url_prefix: str) -> DataFrame:
+    """Pairs and their target tokens with the token's registered name and an explorer link."""
     names = tokens.groupBy(F.lower("token").alias("target_token")).agg(F.min("name").alias("target_name"))
-    hits = screen.filter(F.col("verdict") == PASS).select("pair")
-    return (
-        hits.join(targets, "pair", "left")
-        .join(names, "target_token", "left")
-        .select("pair", "target_token", "target_name", F.concat(F.lit(url_prefix), F.col("pair")).alias("link"))
+    return targets.join(names, "target_token", "left").select(
+        "pair", "target_token", "target_name", F.concat(F.lit(url_prefix), F.col("pair")).alias("link")
     )
 
 

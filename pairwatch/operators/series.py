@@ -86,11 +86,8 @@ def series_features(indexed: DataFrame) -> DataFrame:
         F.avg(F.when(i >= tenth, p)).alias("tenth_mean"),
         F.avg(F.when(i < head, p)).alias("head_mean"),
     )
-    lifespan = seconds_between(F.col("first_ts"), F.col("last_ts"))
     return (
-        agg.withColumn("lifespan_seconds", lifespan)
-        .withColumn("whole_hours", F.floor(F.col("lifespan_seconds") / F.lit(3600.0)).cast("bigint"))
-        .withColumn("tick_rate", F.try_divide(F.col("n").cast("double"), F.col("whole_hours").cast("double")))
+        _with_span(agg)
         .withColumn("seconds_to_ath", seconds_between(F.col("first_ts"), F.col("ath_ts")))
         .withColumn("dispersion", F.try_divide(F.lit(100.0) * F.col("half_var"), F.col("half_mean")))
         .withColumn(
@@ -116,6 +113,34 @@ def busiest_pairs(counts: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def _with_span(agg: DataFrame) -> DataFrame:
+    """Adds lifespan, whole hours and tick rate to rows with ``n``, ``first_ts`` and ``last_ts``."""
+    return (
+        agg.withColumn("lifespan_seconds", seconds_between(F.col("first_ts"), F.col("last_ts")))
+        .withColumn("whole_hours", F.floor(F.col("lifespan_seconds") / F.lit(3600.0)).cast("bigint"))
+        .withColumn("tick_rate", F.try_divide(F.col("n").cast("double"), F.col("whole_hours").cast("double")))
+    )
+
+
+def spans(ticks: DataFrame) -> DataFrame:
+    """Number of ticks, first and last tick and tick rate of every pair."""
+    return _with_span(
+        series_rows(ticks)
+        .groupBy("pair")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+
+
+def highs(ticks: DataFrame) -> DataFrame:
+    """Every pair's highest price, its first time, and the seconds from the first tick to it."""
+    earliest = F.max(F.struct("p", (-F.unix_micros("ts")).alias("before")))
+    rows = series_rows(ticks).groupBy("pair").agg(earliest.alias("top"), F.min("ts").alias("first_ts"))
+    ath_ts = F.timestamp_micros(-F.col("top.before"))
+    return rows.select("pair", F.col("top.p").alias("ath"), ath_ts.alias("ath_ts"), "first_ts").withColumn(
+        "seconds_to_ath", seconds_between(F.col("first_ts"), F.col("ath_ts"))
+    )
+
+
 def price_history(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     """All ticks of the given pairs (column ``pair``), addresses lower-cased."""
     t = ticks.select(
@@ -143,7 +168,7 @@ def price_window(ticks: DataFrame, start, until, day_partitioned: bool = False)
     return ticks.filter(cond)
 
 
-def first_targets(ticks: DataFrame) -> DataFrame:
-    """The target token of each pair's earliest tick."""
-    r = series_rows(ticks)
+def first_targets(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The target token of the earliest tick of each of the given pairs."""
+    r = pairs.select("pair").join(series_rows(ticks), "pair", "left")
     return r.groupBy("pair").agg(F.min_by("target_token", F.struct("ts", "p")).alias("target_token"))

@@ -5,8 +5,8 @@ true; a pair is active when neither leg is blocked.  Each leg is one equi
 anti-join against the blocking rows (no nested-loop join), which the planner
 broadcasts when its runtime size allows and shuffles otherwise.
 
-Quote assets are a handful of rows supplied by the caller; their size is
-checked before they are broadcast.
+Quote assets are a small table supplied by the caller; joins with it are plain
+equi-joins, which Spark broadcasts while the table is small.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from pairwatch.functions.addresses import addr
 
-QUOTE_ASSET_BROADCAST_LIMIT = 10_000
-
 
 def normalize_pairs(pairs: DataFrame) -> DataFrame:
     """Pair rows with lower-cased pair and token addresses."""
@@ -34,31 +32,10 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select(addr("token").alias("token"), *[c for c in tokens.columns if c != "token"])
 
 
-def quote_asset_list(quote_assets: DataFrame) -> list[tuple[str, str]]:
-    """(symbol, lower-cased token) of every quote asset; the table must stay small (checked)."""
-    rows = (
-        quote_assets.select("symbol", addr("token").alias("token"))
-        .limit(QUOTE_ASSET_BROADCAST_LIMIT + 1)
-        .collect()
-    )
-    if len(rows) > QUOTE_ASSET_BROADCAST_LIMIT:
-        raise ValueError(f"more than {QUOTE_ASSET_BROADCAST_LIMIT} quote assets")
-    seen: dict[str, str] = {}
-    for r in sorted(rows, key=lambda r: (r["token"], r["symbol"])):
-        seen.setdefault(r["token"], r["symbol"])
-    return [(sym, tok) for tok, sym in seen.items()]
-
-
 def quote_asset_table(quote_assets: DataFrame) -> DataFrame:
-    """Quote assets keyed by lower-cased token, as a broadcast local relation.
-
-    The caller's table is read once and its size checked, so joins against it
-    add no scan or shuffle.
-    """
-    spark = quote_assets.sparkSession
-    rows = quote_asset_list(quote_assets)
-    qa = spark.createDataFrame(rows, "quote_symbol string, qa_token string")
-    return F.broadcast(qa)
+    """Quote assets, one row per lower-cased token (of two symbols the first by name)."""
+    assets = quote_assets.groupBy(addr("token").alias("qa_token")).agg(F.min("symbol").alias("quote_symbol"))
+    return assets.select("quote_symbol", "qa_token")
 
 
 def blocking_rows(risk_flags: DataFrame, activity_flags: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def quote_status(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Count of failed quotes (other than lack of liquidity) per error text."""
-    return Q.failed_quote_report(quote_status(spark, root))
+    return Q.failed_quote_report(Q.failed_quotes(Tables(spark, root).quotes))
 
 
 def quote_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -88,17 +88,18 @@ def priced_ticks(t: Tables, stored_ticks: DataFrame, quotes: DataFrame | None =
     """The tick rows a pricing run would append, given the ticks already stored."""
     changed = Q.suppress_unchanged_first(raw_rows(t, quotes))
     priced = to_usdt(t, changed)
-    return Q.new_ticks(priced, stored_ticks).select(*TICK_COLUMNS)
+    stored = Q.ticks_during(stored_ticks, t.quotes if quotes is None else quotes)
+    return Q.new_ticks(priced, stored).select(*TICK_COLUMNS)
 
 
 def record(spark: SparkSession, t: Tables, stored_ticks: DataFrame, ticks_path: str, out: str) -> dict[str, str]:
     """Appends new ticks to ``ticks_path`` (partitioned by tick_date) and reports failed quotes.
 
-    The ticks come from ok quotes only; the report triages every quote.
+    The ticks come from ok quotes only, the report from the others.
     """
     fresh = priced_ticks(t, stored_ticks)
     append_partitioned(fresh, ticks_path, ["tick_date"], ["pair", "ts"])
-    report = Q.failed_quote_report(Q.quote_status(Q.collapse_quotes(t.quotes)))
+    report = Q.failed_quote_report(Q.failed_quotes(t.quotes))
     return {"ticks": ticks_path, "failed_quotes": write_snapshot(report, f"{out}/failed_quotes")}
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairwatch.functions.addresses import addr
 from pairwatch.operators import bars as B
 from pairwatch.operators import screening as S
 from pairwatch.operators import series as X
@@ -21,7 +22,8 @@ WINDOW_UNTIL = datetime(2026, 11, 6, tzinfo=timezone.utc)
 
 def screen_over(active: DataFrame, ticks: DataFrame, **options) -> DataFrame:
     """The screen of ``active`` pairs over the series in ``ticks`` (``options`` as in the operator)."""
-    return S.screen_pairs(active, X.series_features(X.index_series(ticks)), **options)
+    own = ticks.join(active.select(F.col("pair").alias("own")), addr("pair") == F.col("own"), "left_semi")
+    return S.screen_pairs(active, X.series_features(X.index_series(own)), **options)
 
 
 def screen_rows(t: Tables, **options) -> DataFrame:
@@ -61,13 +63,14 @@ def ath_timing_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_lifespan(spark: SparkSession, root: str) -> DataFrame:
     """Mean hours of price history over the active pairs that have ticks."""
-    return S.mean_lifespan(screen_rows(Tables(spark, root)))
+    t = Tables(spark, root)
+    return S.mean_lifespan(X.spans(t.ticks).join(active_pair_rows(t), "pair", "left_semi"))
 
 
 def screen_hits_labeled(spark: SparkSession, root: str) -> DataFrame:
     """Passing pairs with their first tick's target token, its name and an explorer link."""
     t = Tables(spark, root)
-    return S.label_hits(screen_rows(t), X.first_targets(t.ticks), t.tokens, EXPLORER_PAIR_URL)
+    return S.label_hits(X.first_targets(t.ticks, S.hits(screen_rows(t))), t.tokens, EXPLORER_PAIR_URL)
 
 
 def nth_hit_series(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -120,12 +123,12 @@ def series_features(spark: SparkSession, root: str) -> DataFrame:
 
 def all_time_highs(spark: SparkSession, root: str) -> DataFrame:
     """Each pair's all-time high, its first time, and seconds from the first tick to it."""
-    return series_features(spark, root).select("pair", "ath", "ath_ts", "first_ts", "seconds_to_ath")
+    return X.highs(Tables(spark, root).ticks).select("pair", "ath", "ath_ts", "first_ts", "seconds_to_ath")
 
 
 def series_span(spark: SparkSession, root: str) -> DataFrame:
     """Each pair's first and last tick, lifespan, whole elapsed hours and ticks per whole hour."""
-    return series_features(spark, root).select(
+    return X.spans(Tables(spark, root).ticks).select(
         "pair", "n", "first_ts", "last_ts", "lifespan_seconds", "whole_hours", "tick_rate"
     )
 

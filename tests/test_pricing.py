@@ -158,15 +158,32 @@ def test_second_pricing_run_appends_nothing(spark, scratch, data_dir):
     assert all("INSUFFICIENT_LIQUIDITY" not in (r["error"] or "") for r in report)
 
 
-def test_rate_lookup_is_the_same_for_every_bucket_width(spark, data_dir, monkeypatch):
+def test_rates_refreshed_every_few_seconds(spark):
+    from builders import quote_assets
+
+    times = [T0 + timedelta(seconds=7 * i) for i in range(60)]
+    rates = spark.createDataFrame(
+        [(ts, BNB.upper().replace("0X", "0x"), str((i + 1) * 10**18)) for i, ts in enumerate(times)],
+        "ts timestamp, quote_token string, amount_raw string",
+    )
+    asked = [T0 + timedelta(seconds=s) for s in range(-3, 440, 5)]
+    rows = spark.createDataFrame([(ts, BNB) for ts in asked], "ts timestamp, quote_token string")
+    got = {r["ts"].replace(tzinfo=timezone.utc): r["rate"] for r in Q.with_rates(rows, rates, quote_assets(spark)).collect()}
+    assert got == {ts: (float(sum(t <= ts for t in times)) or None) for ts in asked}
+
+
+def test_failed_quotes_equal_the_triage_of_all_quotes(spark, data_dir):
+    from pairwatch.plans.common import Tables
+
+    quotes = Tables(spark, f"{data_dir}/odd").quotes
+    everything = Q.quote_status(Q.collapse_quotes(quotes)).filter("status = 'failed'")
+    assert sorted(map(tuple, Q.failed_quotes(quotes).collect())) == sorted(map(tuple, everything.collect()))
+
+
+def test_only_stored_ticks_of_the_quoted_time_are_scanned(spark, data_dir):
+    from pairwatch.plans import pricing as P
     from pairwatch.plans.common import Tables
-    from pairwatch.plans.pricing import raw_rows
 
     t = Tables(spark, f"{data_dir}/odd")
-    rows = raw_rows(t)
-    fine = Q.with_rates(rows, t.rate_quotes, t.quote_assets).select("ts", "pair", "rate")
-    coarse = Q.with_rates(rows, t.rate_quotes, t.quote_assets, bucket_seconds=(3600,)).select("ts", "pair", "rate")
-    assert sorted(map(tuple, fine.collect())) == sorted(map(tuple, coarse.collect()))
-    monkeypatch.setattr(Q, "RATE_INTERVAL_BROADCAST_ROWS", 0)
-    shuffled = Q.with_rates(rows, t.rate_quotes, t.quote_assets).select("ts", "pair", "rate")
-    assert sorted(map(tuple, fine.collect())) == sorted(map(tuple, shuffled.collect()))
+    plan = P.priced_ticks(t, t.ticks)._jdf.queryExecution().sparkPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan and "LessThanOrEqual(ts" in plan

@@ -115,8 +115,10 @@ def test_resolve_abis(spark):
         {"address": address("a", 3), "fetched_at": T0, "body": "<html>502</html>"},
         {"address": address("a", 4), "fetched_at": T0, "body": '{"status":"1","result":"[tr'},
         {"address": address("a", 5), "fetched_at": T0, "body": '{"status":"1","result":[1,2]}'},
+        {"address": address("a", 6), "fetched_at": T0, "body": '{"status":0,"result":"[3]"}'},
     ]
     got = {r["address"]: r for r in R.resolve_abis(frame(spark, "abi_responses", rows)).collect()}
     assert got[address("a", 1)]["abi"] == "[2]" and got[address("a", 1)]["from_explorer"]
+    assert got[address("a", 6)]["abi"] == "[3]"
     for k in (2, 3, 4, 5):
         assert got[address("a", k)]["abi"] is None and not got[address("a", k)]["from_explorer"]

@@ -50,9 +50,26 @@ def test_change_stream_equals_batch(spark, root, scratch, late_first):
     assert same_rows(SP.stream_ticks(spark, out), P.record_ticks(spark, root))
 
 
-def test_pair_streams_equal_batch(spark, root, scratch):
+def test_streams_read_tables_written_by_jobs(spark, data_dir, scratch):
+    """A ``<name>.parquet`` folder streams as a single file does; a missing table is an error."""
+    root = f"{data_dir}/sf0.001"
+    for name in ("receipts", "quotes", "probe_responses"):
+        read_table(spark, root, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    SD.run_pair_stream(spark, scratch, f"{scratch}/events")
+    assert same_rows(SD.emitted_events(spark, f"{scratch}/events"), D.decode_pair_events(spark, root))
+    SP.run_change_stream(spark, root, scratch, f"{scratch}/changes", price=False)
+    assert same_rows(SP.kept_quotes(spark, f"{scratch}/changes"), P.changed_quotes_first(spark, root))
+    SR.run_risk_stream(spark, root, scratch, f"{scratch}/risk")
+    flags = SR.current_table(spark, root, f"{scratch}/risk", "risk_flags").select(*K.K.FLAG_COLUMNS)
+    assert same_rows(flags, K.update_risk_flags(spark, root))
+    with pytest.raises(FileNotFoundError):
+        SD.run_pair_stream(spark, f"{scratch}/changes", f"{scratch}/none")
+
+
+@pytest.mark.parametrize("late_first", [False, True])
+def test_pair_streams_equal_batch(spark, root, scratch, late_first):
     landing = f"{scratch}/landing"
-    second = land(spark, root, "receipts", landing, "observed_at", False)
+    second = land(spark, root, "receipts", landing, "observed_at", late_first)
     SD.run_pair_stream(spark, landing, f"{scratch}/events", files_per_batch=1)
     SD.run_registry_stream(spark, root, landing, f"{scratch}/registry", files_per_batch=1)
     second()
