@@ -94,14 +94,17 @@ def connect(
 
     named = met.join(found, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     split = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    still = named.join(split.select("key"), "key").join(traits, "node").select("key", "node", "component", "traits")
+    own_keys = met.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    still = named.join(split.select("key"), "key").join(traits, "node").join(own_keys, "node")
+    still = still.select("key", "node", "component", "traits", "keys")
+    # A pair that shares several keys is met under the smallest of them only.
+    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
     rest = keep(
-        still.toDF("key", "a", "component_a", "traits_a")
-        .join(still.toDF("key", "b", "component_b", "traits_b"), "key")
+        still.toDF("key", "a", "component_a", "traits_a", "keys_a")
+        .join(still.toDF("key", "b", "component_b", "traits_b", "keys_b"), "key")
         .where("a < b and component_a <> component_b")
-        .where(maybe(F.col("traits_a"), F.col("traits_b")))
+        .where(maybe(F.col("traits_a"), F.col("traits_b")) & once)
         .select("a", "b")
-        .distinct()
         .join(first, ["a", "b"], "left_anti"),
         "other-pairs",
     )
