@@ -9,7 +9,6 @@ partitioned by UTC day.  Quote failures never stop it: they are reported.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairwatch.operators import pricing as Q
 from pairwatch.plans.common import Tables, run_dir

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pairwatch.operators import risk as K
 from pairwatch.plans.common import Tables, run_dir
 from pairwatch.streaming.batches import (
-    committed_attempts,
     is_committed,
     latest_before,
     mark_committed,
