@@ -45,7 +45,9 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     ``bits`` holds 63 bits, each the majority of that bit over the word hashes.
     """
     own = lines.select("doc_id", "line", words_of(F.col("raw")).alias("words"))
-    hashes = own.select("doc_id", "line", F.xxhash64("words").alias("node"), F.explode_outer("words").alias("word"))
+    # The line's own hash comes before the explode, which would otherwise repeat it for every word.
+    own = own.withColumn("node", F.xxhash64("words"))
+    hashes = own.select("doc_id", "line", "node", F.explode_outer("words").alias("word"))
     hashes = hashes.withColumn("h", F.xxhash64("word"))
     counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_THIRDS))).alias(f"s{i}") for i in range(21)]
     summed = hashes.groupBy("doc_id", "line", "node").agg(F.count("word").alias("words"), *counts)
