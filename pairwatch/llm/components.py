@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from pairwatch.plans.common import run_dir
 
 
+#: Spark's setting to delete the shuffle files of a query when it ends.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then survive lost executors without repeating the work, and
-    Spark plans their joins by the table's real size.
+    Spark plans their joins by the table's real size.  The shuffle files behind
+    the table go once it is written, so disks hold those of one step at a time.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
