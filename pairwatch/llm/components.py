@@ -67,16 +67,16 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def connect(
-    keyed: DataFrame,
     traits: DataFrame,
+    keys: Callable[[Column], Column],
     maybe: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """(node, component) for the nodes that links connect, when a link needs a shared key.
 
-    ``keyed`` is (node, key), ``traits`` is (node, traits), ``maybe`` tells from
-    two traits whether a pair is worth confirming, and ``confirm`` keeps the
-    true links of a table (a, b).
+    ``traits`` is (node, traits), ``keys`` lists the keys of a node from its
+    traits, ``maybe`` tells from two traits whether a pair is worth confirming,
+    and ``confirm`` keeps the true links of a table (a, b).
 
     Comparing all nodes of a key would cost the square of their number.  So
     each node is first compared with one hub per key, the node that meets most
@@ -85,7 +85,8 @@ def connect(
     that ``maybe`` lets through are confirmed too.  No link between components
     is left out.
     """
-    spark = keyed.sparkSession
+    spark = traits.sparkSession
+    keyed = traits.select("node", F.explode(keys(F.col("traits"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met = keep(keyed.join(shared, "key"), "candidates")
     reach = met.groupBy("node").agg(F.sum("size").alias("reach"))
@@ -104,14 +105,12 @@ def connect(
 
     named = met.join(found, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     split = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    own_keys = met.groupBy("node").agg(F.collect_list("key").alias("keys"))
-    still = named.join(split.select("key"), "key").join(traits, "node").join(own_keys, "node")
-    still = still.select("key", "node", "component", "traits", "keys")
+    still = named.join(split.select("key"), "key").join(traits, "node").select("key", "node", "component", "traits")
     # A pair that shares several keys is met under the smallest of them only.
-    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    once = F.array_min(F.array_intersect(keys(F.col("traits_a")), keys(F.col("traits_b")))) == F.col("key")
     rest = keep(
-        still.toDF("key", "a", "component_a", "traits_a", "keys_a")
-        .join(still.toDF("key", "b", "component_b", "traits_b", "keys_b"), "key")
+        still.toDF("key", "a", "component_a", "traits_a")
+        .join(still.toDF("key", "b", "component_b", "traits_b"), "key")
         .where("a < b and component_a <> component_b")
         .where(maybe(F.col("traits_a"), F.col("traits_b")) & once)
         .select("a", "b")

@@ -101,8 +101,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         return sides.where(F.levenshtein("one", "other") <= most).select("a", "b")
 
     found = connect(
-        classes.select("node", F.explode(_block_keys(F.col("traits"))).alias("key")),
         classes.select("node", "traits"),
+        _block_keys,
         lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= MAX_BITS,
         confirm,
     )

@@ -143,7 +143,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     def close(one: Column, other: Column) -> Column:
-        differing = sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_LONGS))
+        differing = sum(F.bit_count(one["sketch"][i].bitwiseXOR(other["sketch"][i])) for i in range(SKETCH_LONGS))
         return differing <= MAX_DIFFERING_BITS
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -152,8 +152,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         )
 
     found = connect(
-        firsts.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key")),
-        firsts.select(F.col("doc_id").alias("node"), F.col("sketch").alias("traits")),
+        firsts.select(F.col("doc_id").alias("node"), F.struct("bands", "sketch").alias("traits")),
+        lambda traits: traits["bands"],
         close,
         confirm,
     )
