@@ -13,6 +13,7 @@ distance of their words, and of every connected group the first line stays.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -52,15 +53,10 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_THIRDS))).alias(f"s{i}") for i in range(21)]
     summed = hashes.groupBy("doc_id", "line", "node").agg(F.count("word").alias("words"), *counts)
 
-    def majorities(total: Column) -> Column:
-        third = [F.shiftrightunsigned(total, 21 * i).bitwiseAND(F.lit((1 << 21) - 1)) for i in range(3)]
-        return sum(F.when(2 * n > F.col("words"), F.lit(1 << 21 * i)).otherwise(F.lit(0)) for i, n in enumerate(third))
-
-    bits = F.aggregate(
-        F.array(*(majorities(F.col(f"s{i}")) for i in range(21))),
-        F.lit(0).cast("long"),
-        lambda all_bits, b: F.shiftleft(all_bits, 1).bitwiseOR(b),
-    )
+    # Adding this to a sum carries into the top bit of each third whose count is over half of the words.
+    carry = (F.lit(1 << 20) - F.shiftright("words", 1) - 1) * F.lit(_THIRDS)
+    over = [(F.col(f"s{i}") + carry).bitwiseAND(F.lit(_THIRDS << 20)) for i in range(21)]
+    bits = reduce(Column.bitwiseOR, (F.shiftrightunsigned(own, i) for i, own in enumerate(over)))
     return summed.select("doc_id", "line", "node", "words", bits.alias("bits"))
 
 
@@ -87,7 +83,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     classes = keep(
         hashed.where(F.col("words") >= FEWEST_WORDS)
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("bits").alias("traits")),
+        .agg(
+            F.min(F.struct("doc_id", "line")).alias("first"), F.min("bits").alias("traits"), F.count("*").alias("copies")
+        ),
         "line-classes",
     )
 
@@ -106,7 +104,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= MAX_BITS,
         confirm,
     )
-    grouped = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = classes.join(found, "node", "left").where("copies > 1 or component is not null")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     verdicts = grouped.join(stays, "component").select("node", "stays")
     gone = F.col("stays") != F.struct("doc_id", "line")
