@@ -95,8 +95,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         raw = lines.join(first, ["doc_id", "line"])
         letters = keep(raw.select("node", as_letters(words_of(F.col("raw"))).alias("letters")), "line-letters")
         sides = pairs.join(letters.toDF("a", "one"), "a").join(letters.toDF("b", "other"), "b")
-        most = F.greatest(F.length("one"), F.length("other")) * MAX_EDIT_SHARE
-        return sides.where(F.levenshtein("one", "other") <= most).select("a", "b")
+        most = (F.greatest(F.length("one"), F.length("other")) * MAX_EDIT_SHARE).cast("int")
+        # With a limit the distance is -1 beyond it, and far fewer cells are worked out.
+        return sides.where(F.call_function("levenshtein", F.col("one"), F.col("other"), most) >= 0).select("a", "b")
 
     found = connect(
         classes.select("node", "traits"),
