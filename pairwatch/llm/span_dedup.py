@@ -12,7 +12,8 @@ finds them and their words confirm it.
 Windows of a popular passage are combined before they travel: of the documents
 that one task reads together, only the smallest doc_id sends them.  A bucket
 that is still too large for memory is dealt again by whole windows, so that
-only equal windows stay together.
+only equal windows stay together.  Where even those are too many for memory,
+Spark aggregates them, window by window.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ MINIMISER_WORDS = 2
 BUCKETS = 1 << 24
 CHUNK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
+SPELLED_ROWS = 1 << 14
 
 #: ``words`` holds a packed run of windows, or null where the words from ``first`` up to ``last`` are known to go.
 _ROW = "bucket int, doc_id long, first int, last int, words string"
@@ -167,6 +169,43 @@ def _repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
     return _known(owner[gone], gone - words.bounds[text[gone]] + rows["first"].to_numpy()[text[gone]])
 
 
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, first, words) to one row per window, with its words."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        offset = batch.column(1).to_numpy()
+        for row, _, data, offsets in pieces(batch.column(2)):
+            words = find_words(data, offsets, NOT_BLANK, lower=False)
+            text = words.text_of_word()
+            windows = np.flatnonzero(whole_grams(words, WINDOW))
+            for i in range(0, len(windows), SPELLED_ROWS):
+                at = windows[i : i + SPELLED_ROWS]
+                ends = words.ends[at + WINDOW - 1]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[row + text[at]]),
+                        pa.array((at - words.bounds[text[at]] + offset[row + text[at]]).astype(np.int32)),
+                        pa.array([data[a:b] for a, b in zip(words.starts[at].tolist(), ends.tolist())], pa.binary()),
+                    ],
+                    ["doc_id", "first", "spelled"],
+                )
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _known(batch["doc_id"].to_numpy(), batch["first"].to_numpy())
+
+
+def _aggregate(rows: DataFrame) -> DataFrame:
+    """The windows of packed rows that a smaller doc_id has too, however often one window occurs."""
+    windows = rows.mapInArrow(_spell, "doc_id long, first int, spelled binary")
+    owners = windows.groupBy("spelled").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
+    gone = windows.join(owners.where("smallest < largest"), "spelled").where("doc_id > smallest")
+    # In order, so that neighbours merge.
+    gone = gone.select("doc_id", "first").repartition("doc_id").sortWithinPartitions("doc_id", "first")
+    return keep(gone.mapInArrow(_merge, _ROW), "repeated-spans")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
@@ -199,10 +238,14 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     found = _sweep(texts.select("doc_id", F.lit(0).alias("first"), "text"), MINIMISER_WORDS)
-    open_rows = found.where("words is not null").select("doc_id", "first", "words")
-    if not open_rows.isEmpty():
-        found = found.union(_sweep(open_rows, WINDOW))
-    spans = found.where("words is null").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    known = found.where("words is null")
+    for judge in (lambda rows: _sweep(rows, WINDOW), _aggregate):
+        open_rows = found.where("words is not null").select("doc_id", "first", "words")
+        if open_rows.isEmpty():
+            break
+        found = judge(open_rows)
+        known = known.union(found.where("words is null"))
+    spans = known.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, text string"
     )

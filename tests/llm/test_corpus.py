@@ -147,6 +147,25 @@ def test_bucket_too_large_for_memory_passes_on(monkeypatch):
     assert sorted(r["doc_id"] for r in out if r["words"] is None) == [1, 1]
 
 
+def test_window_too_large_for_memory_is_still_removed(spark):
+    """Eight copies of one window of 2.6 MB are more than a bucket may hold, even on their own."""
+    window = " ".join(letter * 200_000 for letter in "abcdefghijklm")
+    got = span_dedup.remove_repeated_spans(table(spark, [window] * 8))
+    assert {r.doc_id: r.n_removed for r in got.select("doc_id", "n_removed").collect()} == {
+        7 * i + 3: 13 if i else 0 for i in range(8)
+    }
+
+
+def test_aggregated_windows_equal_judged_ones(spark, texts):
+    packed = [" ".join(blank_words(text)) for text in texts]
+    rows = table(spark, packed).select("doc_id", F.lit(0).alias("first"), "text")
+    expected, got = (
+        {(r.doc_id, i) for r in found.collect() for i in range(r["first"], r["last"])}
+        for found in (span_dedup._sweep(rows, span_dedup.WINDOW), span_dedup._aggregate(rows))
+    )
+    assert got == expected and len(got) > 500
+
+
 def test_benchmark_overlap_equals_brute_force(spark, texts):
     def words_of(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
