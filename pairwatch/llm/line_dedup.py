@@ -72,19 +72,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, n_lines, removed) for every document; ``removed`` has the numbers, from 0, of lines to drop.
 
     Of lines that are near copies of each other, directly or through others,
-    the one with the smallest (doc_id, number) stays.  Lines of fewer than five
-    words always stay.  Two lines are near copies when their SimHashes differ in
-    at most three bits and a tenth of the longer one's words, or fewer, need
-    editing.  A null text is one empty line.  ``doc_id`` must be unique and not
+    the one with the smallest (doc_id, number) stays.  Lines without words always
+    stay.  Two lines are near copies when their words are equal, or when both
+    have at least five words, their SimHashes differ in at most three bits and a
+    tenth of the longer one's words, or fewer, need editing.  A null text is one empty line.  ``doc_id`` must be unique and not
     null; other columns are ignored.
     """
     lines = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "raw"))
     hashed = keep(with_simhash(lines), "line-hashes")
     classes = keep(
-        hashed.where(F.col("words") >= FEWEST_WORDS)
+        hashed.where("words > 0")
         .groupBy("node")
         .agg(
-            F.min(F.struct("doc_id", "line")).alias("first"), F.min("bits").alias("traits"), F.count("*").alias("copies")
+            F.min(F.struct("doc_id", "line")).alias("first"),
+            F.min("words").alias("words"),
+            F.min("bits").alias("traits"),
+            F.count("*").alias("copies"),
         ),
         "line-classes",
     )
@@ -100,7 +103,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         return sides.where(F.call_function("levenshtein", F.col("one"), F.col("other"), most) >= 0).select("a", "b")
 
     found = connect(
-        classes.select("node", "traits"),
+        classes.where(F.col("words") >= FEWEST_WORDS).select("node", "traits"),
         _block_keys,
         lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= MAX_BITS,
         confirm,

@@ -202,6 +202,12 @@ def test_lines(spark):
     assert got[24] in ((1, [0]), (1, []))
 
 
+def test_short_lines_repeat_only_when_their_words_are_equal(spark):
+    docs = ["Read more\n\nHome", "read more!\n\n* * *\nRead less", "* * *\nHOME\nhome"]
+    got = {r.doc_id: (r.n_lines, r.removed) for r in line_dedup.repeated_lines(table(spark, docs)).collect()}
+    assert got == {3: (3, []), 10: (4, [0]), 17: (3, [1, 2])}
+
+
 def test_simhash_counts_every_word_bit(spark):
     rows = spark.createDataFrame([(1, 0, "a b c d e f g"), (1, 1, "A, b c d e f g"), (2, 0, "")], "doc_id long, line int, raw string")
     hashes = [r[0] for r in spark.createDataFrame([(w,) for w in "abcdefg"], "w string").select(F.xxhash64("w")).collect()]
