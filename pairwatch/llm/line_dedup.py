@@ -1,33 +1,33 @@
 """Near-duplicate lines, with Spark SQL functions alone.
 
 A line counts as its lower-cased words, which are runs of letters and digits.
-Lines with equal words are one class.  The SimHash of a line has 63
-bits, each the majority of that bit over the hashes of its words, so lines with
-most words in common differ in few bits.
-
-Cut the bits into five blocks: two lines that differ in at most three bits agree
-in at least two whole blocks.  So each pair of blocks is a join key, ten in all,
-and no such pair of lines is missed.  Candidates are confirmed by the edit
-distance of their words, and of every connected group the first line stays.
+Lines with equal words are one class.  Two classes are near copies when a tenth
+of the longer one's words, or fewer, need editing.
+
+An edit destroys at most three of a line's runs of three words.  So put the runs
+of every line in one fixed order: two near copies then share one of their first
+3 * edits + 1 runs, and no pair of near copies is missed.  Runs that a sample
+shows to be common come last in that order, so lines that merely share a popular
+passage rarely meet.  Candidates are confirmed by the edit distance of their
+words, and of every connected group the first line stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwatch.llm.components import connect, keep
 
-MAX_BITS = 3
-BLOCKS = 5
-FEWEST_WORDS = 5
+RUN = 3
 MAX_EDIT_SHARE = 0.1
+#: A line of fewer words has no near copy but itself: nine words may be ten with one missing.
+FEWEST_WORDS = 9
 
-#: One bit in each third of a long, so that one addition counts three bits of up to two million words.
-_THIRDS = 1 | 1 << 21 | 1 << 42
+#: One document in so many shows which runs are common, and so many of them are told apart.
+SAMPLED = 64
+COMMON_RUNS = 5000
+_LATE = 1 << 62
 
 
 def words_of(line: Column) -> Column:
@@ -40,32 +40,26 @@ def as_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """(doc_id, line, node, words, bits) from (doc_id, line, raw): the hash, number and SimHash of a line's words.
+def runs_of(words: Column) -> Column:
+    """A number below 2**62 for each different run of three words."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (RUN - 1), F.lit(0)))
+    runs = F.transform(starts, lambda word, i: F.xxhash64(word, *(words[i + j] for j in range(1, RUN))))
+    return F.array_distinct(F.transform(runs, lambda run: run.bitwiseAND(F.lit(_LATE - 1))))
 
-    ``bits`` holds 63 bits, each the majority of that bit over the word hashes.
-    """
-    own = lines.select("doc_id", "line", words_of(F.col("raw")).alias("words"))
-    # The line's own hash comes before the explode, which would otherwise repeat it for every word.
-    own = own.withColumn("node", F.xxhash64("words"))
-    hashes = own.select("doc_id", "line", "node", F.explode_outer("words").alias("word"))
-    hashes = hashes.withColumn("h", F.xxhash64("word"))
-    counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_THIRDS))).alias(f"s{i}") for i in range(21)]
-    summed = hashes.groupBy("doc_id", "line", "node").agg(F.count("word").alias("words"), *counts)
 
-    # Adding this to a sum carries into the top bit of each third whose count is over half of the words.
-    carry = (F.lit(1 << 20) - F.shiftright("words", 1) - 1) * F.lit(_THIRDS)
-    over = [(F.col(f"s{i}") + carry).bitwiseAND(F.lit(_THIRDS << 20)) for i in range(21)]
-    bits = reduce(Column.bitwiseOR, (F.shiftrightunsigned(own, i) for i, own in enumerate(over)))
-    return summed.select("doc_id", "line", "node", "words", bits.alias("bits"))
+def common_runs(lines: DataFrame) -> list[int]:
+    """Runs that several lines of a sample have, the most frequent first."""
+    sample = lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select(words_of(F.col("raw")).alias("words"))
+    counts = sample.select(F.explode(runs_of(F.col("words"))).alias("run")).groupBy("run").count().where("count > 2")
+    return [row.run for row in counts.orderBy(F.desc("count"), "run").limit(COMMON_RUNS).collect()]
 
 
-def _block_keys(bits: Column) -> Column:
-    """A key for each choice of blocks that must agree."""
-    edges = [63 * i // BLOCKS for i in range(BLOCKS + 1)]
-    masks = [sum(1 << bit for bit in range(a, b)) for a, b in zip(edges, edges[1:])]
-    chosen = [sum(masks[i] for i in own) for own in combinations(range(BLOCKS), BLOCKS - MAX_BITS)]
-    return F.array(*(F.xxhash64(F.lit(i), bits.bitwiseAND(F.lit(mask))) for i, mask in enumerate(chosen)))
+def first_runs(words: Column, common: list[int]) -> Column:
+    """The runs of a line of which every near copy shares one."""
+    # A near copy may be the longer line, and then a tenth of its words is up to a ninth of these.
+    edits = F.floor(F.size(words) / 9).cast("int")
+    ordered = F.transform(runs_of(words), lambda run: F.when(run.isin(common), run.bitwiseOR(F.lit(_LATE))).otherwise(run))
+    return F.when(F.size(words) >= FEWEST_WORDS, F.slice(F.sort_array(ordered), 1, edits * RUN + 1))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -73,20 +67,28 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     Of lines that are near copies of each other, directly or through others,
     the one with the smallest (doc_id, number) stays.  Lines without words always
-    stay.  Two lines are near copies when their words are equal, or when both
-    have at least five words, their SimHashes differ in at most three bits and a
-    tenth of the longer one's words, or fewer, need editing.  A null text is one empty line.  ``doc_id`` must be unique and not
+    stay.  Two lines are near copies when a tenth of the longer one's words, or
+    fewer, need editing.  A null text is one empty line.  ``doc_id`` must be unique and not
     null; other columns are ignored.
     """
     lines = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "raw"))
-    hashed = keep(with_simhash(lines), "line-hashes")
+    words = lines.select("doc_id", "line", words_of(F.col("raw")).alias("words"))
+    hashed = keep(
+        words.select(
+            "doc_id",
+            "line",
+            F.xxhash64("words").alias("node"),
+            F.size("words").alias("n_words"),
+            first_runs(F.col("words"), common_runs(lines)).alias("runs"),
+        ),
+        "line-hashes",
+    )
     classes = keep(
-        hashed.where("words > 0")
+        hashed.where("n_words > 0")
         .groupBy("node")
         .agg(
             F.min(F.struct("doc_id", "line")).alias("first"),
-            F.min("words").alias("words"),
-            F.min("bits").alias("traits"),
+            F.min("runs").alias("traits"),
             F.count("*").alias("copies"),
         ),
         "line-classes",
@@ -103,9 +105,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         return sides.where(F.call_function("levenshtein", F.col("one"), F.col("other"), most) >= 0).select("a", "b")
 
     found = connect(
-        classes.where(F.col("words") >= FEWEST_WORDS).select("node", "traits"),
-        _block_keys,
-        lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= MAX_BITS,
+        classes.where("traits is not null").select("node", "traits"),
+        lambda runs: runs,
+        lambda one, other: F.lit(True),
         confirm,
     )
     grouped = classes.join(found, "node", "left").where("copies > 1 or component is not null")
@@ -114,7 +116,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     verdicts = grouped.join(stays, "component").select("node", "stays")
     gone = F.col("stays") != F.struct("doc_id", "line")
     return (
-        hashed.join(verdicts, "node", "left")
+        hashed.drop("runs").join(verdicts, "node", "left")
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(F.when(gone, F.col("line")))).alias("removed"))
     )

@@ -208,13 +208,25 @@ def test_short_lines_repeat_only_when_their_words_are_equal(spark):
     assert got == {3: (3, []), 10: (4, [0]), 17: (3, [1, 2])}
 
 
-def test_simhash_counts_every_word_bit(spark):
-    rows = spark.createDataFrame([(1, 0, "a b c d e f g"), (1, 1, "A, b c d e f g"), (2, 0, "")], "doc_id long, line int, raw string")
-    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in "abcdefg"], "w string").select(F.xxhash64("w")).collect()]
-    majority = sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > 7)
-    got = {(r.doc_id, r.line): (r.words, r.bits) for r in line_dedup.with_simhash(rows).collect()}
-    assert bin(got[1, 0][1]).count("1") == bin(majority).count("1")
-    assert got[1, 0] == got[1, 1] and got[1, 0][0] == 7 and got[2, 0][0] == 0
+def test_every_line_with_a_tenth_of_its_words_edited_is_found(spark):
+    rng = random.Random(3)
+    docs, expected = [], []
+    for n in [9, *range(10, 130, 3)] * 3:
+        words = [f"w{rng.randrange(3000)}" for _ in range(n)]
+        edited = list(words)
+        if n == 9:
+            edited.insert(rng.randrange(10), "new")
+        for i in rng.sample(range(n), n // 10):
+            edited[i] = f"new{rng.randrange(3000)}"
+        further = list(words)
+        for i in rng.sample(range(n), n // 10 + 2):
+            further[i] = f"other{rng.randrange(3000)}"
+        docs.append("\n".join(map(" ".join, (words, edited))))
+        expected.append([1])
+        docs.append(" ".join(further))
+        expected.append([])
+    got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(table(spark, docs)).collect()}
+    assert [got[7 * i + 3] for i in range(len(docs))] == expected
 
 
 def test_fingerprints(spark, texts):
