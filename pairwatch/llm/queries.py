@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwatch.llm.decontaminate import benchmark_overlap
+from pairwatch.llm.filter_audit import audit_filters
 from pairwatch.llm.language import identify_languages, learn_languages
 from pairwatch.llm.line_dedup import repeated_lines
 from pairwatch.llm.merkle import compare_with_edits
@@ -18,6 +19,8 @@ from pairwatch.llm.mixing import mix_sources
 from pairwatch.llm.near_dedup import near_duplicates
 from pairwatch.llm.packing import pack_tokens, read_ranks
 from pairwatch.llm.quality import learn_quality, score_quality
+from pairwatch.llm.ranked_search import rank_documents
+from pairwatch.llm.simhash_dedup import simhash_groups
 from pairwatch.llm.span_dedup import remove_repeated_spans
 from pairwatch.llm.token_counts import count_tokens
 
@@ -111,3 +114,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best-matching documents for every benchmark item."""
+    return rank_documents(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), top=20)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes from each language at every step of every order."""
+    return audit_filters(read_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def simhash_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, as hex digits, and its group of close fingerprints."""
+    return simhash_groups(read_documents(spark, root)).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    )
