@@ -58,27 +58,27 @@ def test_ranking_equals_scoring_every_document(spark, texts, monkeypatch, sizes)
 
 
 def test_trees_leave_out_what_cannot_rank():
-    """Two kinds of documents that share no terms: a query for one kind opens few leaves of the other."""
+    """Of four kinds of documents that share no terms, a query for one kind opens none of the others."""
     rng = np.random.default_rng(0)
     n, each = 4096, 12
-    terms = np.concatenate([np.sort(rng.choice(300, each, replace=False)) + 300 * (i % 2) for i in range(n)])
-    values = rng.integers(1, 1000, n * each)
+    terms = np.concatenate([np.append(0, np.sort(rng.choice(299, each - 1, replace=False)) + 1) + 300 * (i % 4) for i in range(n)])
+    values = np.where(terms % 300, rng.integers(1, 1000, n * each), 100_000)
     tree = ranked_search.BallTree(np.arange(n), np.arange(0, n * each + 1, each), terms, values)
     seen = []
     bounds = tree.bounds
     tree.bounds = lambda nodes, *rest: seen.append(nodes) or bounds(nodes, *rest)
     best: list = []
-    tree.search(np.arange(5), np.full(5, 10), best, 3)
-    scores = np.bincount(np.repeat(np.arange(n), each), np.where(terms < 5, 10 * values, 0))
+    tree.search(np.arange(1, 6), np.full(5, 10), best, 3)
+    scores = np.bincount(np.repeat(np.arange(n), each), np.where((terms > 0) & (terms < 6), 10 * values, 0))
     assert sorted(best, reverse=True) == sorted(((int(s), -i) for i, s in enumerate(scores)), reverse=True)[:3]
-    assert len(seen) < tree.leaves * 0.6
+    assert len(seen) < tree.leaves * 0.4
 
 
 def test_search_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, None)], "doc_id long, text string")
     queries = spark.createDataFrame([("x", "a"), ("x", "a"), (None, "B")], "item_id string, text string")
     got = sorted(rank_documents(docs, queries).collect(), key=str)
-    assert [(r.item_id, r["rank"], r.doc_id) for r in got] == [("x", 1, 1), ("x", 2, 1), (None, 1, 1), (None, 2, 1)] or len(got) == 4
+    assert [(r.item_id, r["rank"], r.doc_id) for r in got] == [("x", 1, 1), ("x", 2, 1), (None, 1, 1), (None, 2, 1)]
     assert rank_documents(docs.limit(0), queries).count() == 0
     assert rank_documents(docs, queries.limit(0)).count() == 0
 
