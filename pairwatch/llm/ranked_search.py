@@ -35,7 +35,7 @@ BLOCK_WORDS = 1 << 20
 #: Documents and values per tree.  A tree has a value for each node and each term its documents hold.
 TREE_DOCUMENTS = 1 << 14
 TREE_VALUES = 1 << 22
-LEAF_DOCUMENTS = 32
+LEAF_DOCUMENTS = 64
 #: Documents are told apart by so many random sums of their vectors when a ball is cut in two.
 DIRECTIONS = 12
 
