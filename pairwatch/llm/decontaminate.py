@@ -119,12 +119,13 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``items`` lists the ids, as sorted strings, of benchmark items with a
     window in the document; ``spans`` are the hit words as ranges (first
     included, last not) and ``n_hit`` counts them.  Null texts have no words,
-    and items without words hit nothing.  Copies of items, null or repeated
-    ids and other columns are allowed in ``benchmark``; ``doc_id`` must be
-    unique and not null.
+    and items without words hit nothing.  Copies of items, repeated ids and
+    other columns are allowed in ``benchmark``, and a null id counts as an
+    empty string; ``doc_id`` must be unique and not null.
     """
     texts = documents.select("doc_id", "text")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    name = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items = benchmark.select(name, "text").where("text is not null")
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
     lengths = _short_lengths(items)
     kind = "id long, size int, hash long"

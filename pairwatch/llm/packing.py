@@ -13,6 +13,7 @@ shuffled and a lost executor costs only its own tasks.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,9 @@ CACHED_WORDS = 500_000
 #: How this vocabulary splits text before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The tokenizer's splitter fails on very long runs of blanks, so these are cut out before it.
+LONG_BLANKS = re.compile("[\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 SCHEMA = (
     "tokens binary, n_tokens int, doc_ids array<long>, doc_offsets array<long>, cu_seqlens array<int>, resets array<int>"
 )
@@ -49,7 +53,17 @@ class Encoder(dict):
         super().__init__()
         self.end = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
-        self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.split = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def merge(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The last blank before a word goes with what follows it.
+            end = run.end() - (run.end() < len(text))
+            ids += self.split(text[at : run.start()]) + self.blanks(text[run.start() : end])
+            at = end
+        return ids + self.split(text[at:])
 
     def __missing__(self, word: str) -> bytes:
         if not word or word.isspace():

@@ -9,6 +9,10 @@ the same minimiser travel as one packed string to the bucket of that minimiser.
 Equal windows have equal minimisers, so they meet in one bucket, where sorting
 finds them and their words confirm it.
 
+Even so the packed strings are about three times the text.  They travel in
+``PASSES`` passes, each with its share of the buckets, so disks hold only that
+share at a time.
+
 Windows of a popular passage are combined before they travel: of the documents
 that one task reads together, only the smallest doc_id sends them.  A bucket
 that is still too large for memory is dealt again by whole windows, so that
@@ -19,6 +23,7 @@ Spark aggregates them, window by window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,7 @@ from pairwatch.llm.wordarrays import NOT_BLANK, find_words, gram_hashes, pieces,
 WINDOW = 13
 MINIMISER_WORDS = 2
 BUCKETS = 1 << 24
+PASSES = 2
 CHUNK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 SPELLED_ROWS = 1 << 14
@@ -70,8 +76,8 @@ def _least_in_each(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _pack(minimiser_words: int):
-    """Rows (doc_id, first, text) to packed runs of windows with one minimiser."""
+def _pack(minimiser_words: int, own_pass: int):
+    """Rows (doc_id, first, text) to packed runs of windows with one minimiser, for the buckets of one pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +95,8 @@ def _pack(minimiser_words: int):
                 np.minimum.at(smallest, same[inside], owner[inside])
                 local = inside & (owner > smallest[same])
                 place = np.arange(len(windows)) - words.bounds[text] + offset[row + text]
-                yield _known(owner[local], place[local])
+                if own_pass == 0:
+                    yield _known(owner[local], place[local])
 
                 at = np.flatnonzero(inside & ~local)
                 if not len(at):
@@ -99,11 +106,14 @@ def _pack(minimiser_words: int):
                 new[1:] = (np.diff(at) != 1) | (least[1:] != least[:-1]) | (text[at[1:]] != text[at[:-1]])
                 begin = at[new]
                 end = at[np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)] + WINDOW
+                bucket = least[new] % np.uint64(BUCKETS)
+                now = bucket % np.uint64(PASSES) == own_pass
+                begin, end, bucket = begin[now], end[now], bucket[now]
                 tokens = [w for i, j in zip(offsets, offsets[1:]) for w in data[i:j].split()]
                 packed = [b" ".join(tokens[i:j]) for i, j in zip(begin.tolist(), end.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((least[new] % np.uint64(BUCKETS)).astype(np.int32)),
+                        pa.array(bucket.astype(np.int32)),
                         pa.array(owner[begin]),
                         pa.array(place[begin].astype(np.int32)),
                         pa.nulls(len(begin), pa.int32()),
@@ -224,8 +234,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sweep(rows: DataFrame, minimiser_words: int) -> DataFrame:
-    packed = rows.mapInArrow(_pack(minimiser_words), _ROW)
-    return keep(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_judge, _ROW), "repeated-spans")
+    def judged(own_pass: int) -> DataFrame:
+        packed = rows.mapInArrow(_pack(minimiser_words, own_pass), _ROW)
+        return keep(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_judge, _ROW), "repeated-spans")
+
+    return reduce(DataFrame.union, map(judged, range(PASSES)))
 
 
 def remove_repeated_spans(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, over texts made up for these tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -188,6 +189,10 @@ def test_benchmark_overlap_equals_brute_force(spark, texts):
                 found |= own
                 hit |= set(range(i, i + size)) if own else set()
         expected[doc_id] = (len(words), len(hit), sorted(found))
+    items.append((None, items[4][1]))
+    for found in expected.values():
+        if "4" in found[2]:
+            found[2].insert(0, "")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontaminate.benchmark_overlap(table(spark, texts), benchmark).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected
@@ -292,8 +297,31 @@ def test_mix_reaches_weights_and_keeps_documents(spark):
 
 def test_exponent_meets_entropy():
     tokens = {1: (1, 1000.0), 2: (3, 100.0), 3: (2, 10.0)}
-    exponent = mixing.find_exponent(tokens, entropy=2.0)
-    assert abs(mixing.weigh(tokens, exponent)[0] - 2.0) < 1e-6
+    exponent = mixing.find_exponent(tokens, 100.0, entropy=2.0)
+    assert abs(mixing.weigh(tokens, exponent) - 2.0) < 1e-6
+
+
+def test_mix_equals_taking_blocks_by_hand(spark):
+    """Weights, uses and the limit on passes, with column names that the operator could use itself."""
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(1, 60), f"s{min(int(rng.expovariate(0.8)), 5)}", i, "x") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, words int, total string")
+    got = mixing.mix_sources(docs, max_passes=2.0).collect()
+    sizes = {}
+    for _, text, source, _, _ in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    largest, smallest = max(sizes.values()), min(sizes.values())
+    exponent = 1 - math.log(2) / math.log(largest / smallest)
+    uses = {}
+    for row in got:
+        assert (row.words, row.total) == (row.doc_id, "x")
+        uses.setdefault(row.doc_id, []).append(row.mix_pass)
+    assert all(sorted(u) == list(range(len(u))) and len(u) <= 2 for u in uses.values()) and len(uses) == len(rows)
+    powers = sum(n**exponent for n in sizes.values())
+    for source, n in sizes.items():
+        own = [r for r in got if r.source == source]
+        assert abs(own[0].mix_weight - n**exponent / powers) < 0.005
+        assert abs(sum(len(r.text.split()) for r in own) - n * (largest / n) ** (1 - exponent)) <= 60
 
 
 @pytest.fixture(scope="module")
@@ -316,6 +344,14 @@ def test_packed_tokens_give_back_every_text(spark, texts, vocabulary):
         assert sum((s for _, s in sorted(segments[doc_id])), []) == merge.encode_ordinary(text or "") + [50256]
 
 
+def test_long_runs_of_blanks_keep_their_ids(vocabulary):
+    """Runs of blanks, made up for this test, that the tokenizer can still split, and one that it can't."""
+    encoder = packing.Encoder(packing.read_ranks(vocabulary))
+    for text in ["a" + " " * 3000 + "b c", "\n" * 2500, " " * 1500 + "\t" * 999 + ".", "x" + "\r\n" * 900 + "\u3000y  z"]:
+        assert encoder.encode(text).tolist() == encoder.split(text)
+    assert len(encoder.encode("a" + "\n" * 1_500_000 + "b")) > 2
+
+
 def test_best_fit_equals_a_plain_search():
     rng = random.Random(6)
     sizes = [rng.randint(1, 100) for _ in range(300)]
