@@ -96,17 +96,27 @@ def quote_outcomes(status: DataFrame) -> DataFrame:
     return agg.withColumn("ok_share", F.col("ok") / F.col("quotes").cast("double"))
 
 
+def ok_quotes(quotes: DataFrame) -> DataFrame:
+    """The output amount of every quote that came back whole; copies stay."""
+    return quotes.filter(_ok(F.col("amounts"), F.col("error"))).select(
+        "ts", addr("pair").alias("pair"), F.get("amounts", 1).alias("amount_raw")
+    )
+
+
 def raw_prices(quotes: DataFrame, legs: DataFrame) -> DataFrame:
     """Ok quotes of the pairs in ``legs`` (pricing legs of quotable active pairs), in route orientation.
 
     An ok copy always beats a failed one, so only ok rows are kept and joined
-    to the (small) legs before the (ts, pair) shuffle that picks the copy with
-    the greatest output.  ``price_quote`` is the second amount over 1e18
-    whatever the tokens' decimals.
+    to the (small) legs before copies are ranked.
+    """
+    return price_ok_quotes(ok_quotes(quotes), legs)
+
+
+def price_ok_quotes(ok: DataFrame, legs: DataFrame) -> DataFrame:
+    """One priced row per (ts, pair), from the copy with the greatest output.
+
+    ``price_quote`` is the output amount over 1e18 whatever the tokens' decimals.
     """
-    ok = quotes.filter(_ok(F.col("amounts"), F.col("error"))).select(
-        "ts", addr("pair").alias("pair"), F.get("amounts", 1).alias("amount_raw")
-    )
     priced = ok.join(legs.select("pair", "target_token", "quote_token", "token0"), "pair")
     rank = Window.partitionBy("ts", "pair").orderBy(F.desc_nulls_last("amount_raw"))
     best = priced.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1)
@@ -240,20 +250,23 @@ def first_nonzero_baseline(raw: DataFrame) -> DataFrame:
     )
 
 
-def suppress_unchanged_first(raw: DataFrame) -> DataFrame:
-    """Drops a quote equal (as digits) to the pair's first non-zero amount, except that first one.
-
-    The baseline is an aggregate (partial on every partition) joined back on
-    pair, so a hot pair is never gathered into one task.
-    """
-    base = first_nonzero_baseline(raw)
-    j = raw.join(base, "pair", "left")
+def unlike_remembered(raw: DataFrame, base: DataFrame) -> DataFrame:
+    """Drops a quote equal (as digits) to its pair's remembered amount in ``base``, except the remembered one itself."""
     dropped = (
         F.col("base_ts").isNotNull()
         & (F.col("ts") > F.col("base_ts"))
         & F.col("amount_raw").eqNullSafe(F.col("base_amount"))
     )
-    return j.filter(~dropped).drop("base_ts", "base_amount")
+    return raw.join(base, "pair", "left").filter(~dropped).drop("base_ts", "base_amount")
+
+
+def suppress_unchanged_first(raw: DataFrame) -> DataFrame:
+    """Drops a quote equal to the pair's first non-zero amount, except that first one.
+
+    The baseline is an aggregate (partial on every partition) joined back on
+    pair, so a hot pair is never gathered into one task.
+    """
+    return unlike_remembered(raw, first_nonzero_baseline(raw))
 
 
 def suppress_unchanged_previous(raw: DataFrame) -> DataFrame:

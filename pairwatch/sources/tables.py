@@ -14,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pairwatch.sources.days import is_kept_by_day, read_days
 from pairwatch.sources.schemas import SCHEMAS
 
 
@@ -28,7 +29,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException:
-        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+        folder = f"{root.rstrip('/')}/{name}"
+        return read_days(spark, folder, schema) if is_kept_by_day(spark, folder) else spark.read.schema(schema).parquet(folder)
 
 
 def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:

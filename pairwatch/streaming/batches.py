@@ -15,35 +15,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pairwatch.sources.files import create_file, find
 from pairwatch.sources.tables import new_run_id
 
 MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    _, fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder."""
-    _, fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
-
-
 def _committed_in(spark: SparkSession, base: str, batch_id: int) -> str | None:
     """The earliest committed attempt of one batch, listing only that batch's folder."""
-    jvm, fs, _ = _fs(spark, base)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id={batch_id:012d}/attempt=*/{MARKER}")
-    names = sorted(status.getPath().getParent().toString() for status in (fs.globStatus(pattern) or []))
-    return names[0] if names else None
+    markers = find(spark, f"{base}/batch_id={batch_id:012d}/attempt=*/{MARKER}")
+    return min(markers).rsplit("/", 1)[0] if markers else None
 
 
 def is_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
@@ -53,15 +34,10 @@ def is_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
 
 def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
     """Batch id → its committed attempt folder (the earliest, when a replay also committed)."""
-    jvm, fs, _ = _fs(spark, base)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id=*/attempt=*/{MARKER}"))
     found: dict[int, str] = {}
-    for status in statuses or []:
-        attempt = status.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("=", 1)[1])
-        name = attempt.toString()
-        if batch not in found or name < found[batch]:
-            found[batch] = name
+    for marker in sorted(find(spark, f"{base}/batch_id=*/attempt=*/{MARKER}")):
+        attempt = marker.rsplit("/", 1)[0]
+        found.setdefault(int(attempt.split("/")[-2].split("=", 1)[1]), attempt)
     return found
 
 
@@ -72,8 +48,7 @@ def new_attempt(base: str, batch_id: int) -> str:
 
 def mark_committed(spark: SparkSession, attempt: str) -> None:
     """Writes the commit marker of an attempt folder, after all its output is written."""
-    jvm, fs, _ = _fs(spark, attempt)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{MARKER}"), False).close()
+    create_file(spark, f"{attempt}/{MARKER}")
 
 
 def latest_before(spark: SparkSession, base: str, batch_id: int) -> str | None:

@@ -46,7 +46,7 @@ def test_change_stream_equals_batch(spark, root, scratch, late_first):
     SP.run_change_stream(spark, root, landing, out, price=True, files_per_batch=1)
     second()
     SP.run_change_stream(spark, root, landing, out, price=True, files_per_batch=1)
-    assert same_rows(SP.kept_quotes(spark, out), P.changed_quotes_first(spark, root))
+    assert same_rows(SP.kept_quotes(spark, root, out), P.changed_quotes_first(spark, root))
     assert same_rows(SP.stream_ticks(spark, out), P.record_ticks(spark, root))
 
 
@@ -58,7 +58,7 @@ def test_streams_read_tables_written_by_jobs(spark, data_dir, scratch):
     SD.run_pair_stream(spark, scratch, f"{scratch}/events")
     assert same_rows(SD.emitted_events(spark, f"{scratch}/events"), D.decode_pair_events(spark, root))
     SP.run_change_stream(spark, root, scratch, f"{scratch}/changes", price=False)
-    assert same_rows(SP.kept_quotes(spark, f"{scratch}/changes"), P.changed_quotes_first(spark, root))
+    assert same_rows(SP.kept_quotes(spark, root, f"{scratch}/changes"), P.changed_quotes_first(spark, root))
     SR.run_risk_stream(spark, root, scratch, f"{scratch}/risk")
     flags = SR.current_table(spark, root, f"{scratch}/risk", "risk_flags").select(*K.K.FLAG_COLUMNS)
     assert same_rows(flags, K.update_risk_flags(spark, root))
