@@ -46,12 +46,15 @@ def collapse_quotes(quotes: DataFrame) -> DataFrame:
         F.get("amounts", 1).alias("amount_raw"),
         "error",
     )
+    return best_copies(q).select("ts", "pair", "ok", "error", "amount_raw")
+
+
+def best_copies(quotes: DataFrame) -> DataFrame:
+    """Of the copies of each quote an ok one, then the one with the greatest output text, then error text."""
     rank = Window.partitionBy("ts", "pair").orderBy(
         F.desc("ok"), F.desc_nulls_last("amount_raw"), F.desc_nulls_last("error")
     )
-    return q.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1).select(
-        "ts", "pair", "ok", "error", "amount_raw"
-    )
+    return quotes.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1).drop("copy")
 
 
 def quote_status(collapsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairwatch.operators import registry as R
 from pairwatch.operators import risk as K
 from pairwatch.operators import universe as U
 from pairwatch.plans.common import Tables, run_dir
@@ -159,6 +160,15 @@ SELECT probe_seq, token, reason, reason >= 500 AS to_filter FROM c WHERE reason
 """
 
 
+def interface_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Which contract functions, or the lack of a published interface, go with blocked tokens, among those probed."""
+    t = Tables(spark, root)
+    probed = t.probe_responses.select(F.lower("token").alias("address"))
+    interfaces = R.resolve_abis(t.abi_responses).join(probed, "address", "left_semi")
+    flags = K.update_risk_flags(t.risk_flags, K.risk_verdicts(decoded(t)))
+    return K.trait_risk(K.interface_traits(interfaces), flags.where("to_filter"))
+
+
 def token_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row per registered token: blocked or not, its risk reason, first taxes and gas, active pairs.
 

@@ -51,21 +51,6 @@ def mark_committed(spark: SparkSession, attempt: str) -> None:
     create_file(spark, f"{attempt}/{MARKER}")
 
 
-def latest_before(spark: SparkSession, base: str, batch_id: int) -> str | None:
-    """The committed attempt of the latest batch before ``batch_id``, if any.
-
-    Micro-batch ids are consecutive, so the previous batch is looked up
-    directly; only when it is missing are all batches listed.
-    """
-    if batch_id <= 0:
-        return None
-    previous = _committed_in(spark, base, batch_id - 1)
-    if previous is not None:
-        return previous
-    done = {b: p for b, p in committed_attempts(spark, base).items() if b < batch_id}
-    return done[max(done)] if done else None
-
-
 def read_committed(spark: SparkSession, base: str, table: str, schema=None) -> DataFrame | None:
     """The union of ``table`` over all committed attempts under ``base`` (None when there are none)."""
     paths = [f"{p}/{table}" for _, p in sorted(committed_attempts(spark, base).items())]
@@ -76,12 +61,3 @@ def read_committed(spark: SparkSession, base: str, table: str, schema=None) -> D
         return reader.parquet(*paths)
     except AnalysisException:
         return None
-
-
-def read_latest(spark: SparkSession, base: str, table: str, schema=None) -> DataFrame | None:
-    """``table`` of the newest committed batch under ``base`` (None when there is none)."""
-    done = committed_attempts(spark, base)
-    if not done:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{done[max(done)]}/{table}")

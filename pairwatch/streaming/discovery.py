@@ -8,6 +8,7 @@ batch.  No watermark is used: an old block seen late must still register.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,9 @@ from pairwatch.plans.discovery import conform
 from pairwatch.sources.schemas import SCHEMAS
 from pairwatch.streaming.batches import (
     is_committed,
-    latest_before,
     mark_committed,
     new_attempt,
-    read_latest,
+    read_committed,
 )
 from pairwatch.streaming.sources import start, stream_table
 
@@ -32,30 +32,13 @@ def _collapse_events(events: DataFrame) -> DataFrame:
 
 
 def event_handler(spark: SparkSession, out: str):
-    """Emits each creation event once; a copy seen again only re-emits it if it was observed earlier.
-
-    Each batch writes the events it emits (``emitted``) and the merged set of
-    all events so far, one per (tx_hash, log_index) at its earliest sighting
-    (``events``); the next batch reads only that merged set.
-    """
+    """Writes the creation events of each batch, and nothing else; readers take each event's earliest sighting."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_committed(spark, out, batch_id):
             return
         attempt = new_attempt(out, batch_id)
-        events = R.decode_pair_events(batch)
-        previous = latest_before(spark, out, batch_id)
-        if previous is None:
-            merged = events
-        else:
-            seen = spark.read.parquet(f"{previous}/events")
-            earlier = seen.select("tx_hash", "log_index", F.col("observed_at").alias("seen_at"))
-            events = events.join(earlier, ["tx_hash", "log_index"], "left").filter(
-                F.col("seen_at").isNull() | (F.col("observed_at") < F.col("seen_at"))
-            ).drop("seen_at")
-            merged = _collapse_events(seen.unionByName(events))
-        events.write.mode("errorifexists").parquet(f"{attempt}/emitted")
-        merged.write.mode("errorifexists").parquet(f"{attempt}/events")
+        R.decode_pair_events(batch).write.mode("errorifexists").parquet(f"{attempt}/events")
         mark_committed(spark, attempt)
 
     return handle
@@ -77,10 +60,10 @@ def run_pair_stream(
 
 def emitted_events(spark: SparkSession, out: str) -> DataFrame:
     """The events a pair stream under ``out`` has emitted, one per (tx_hash, log_index), earliest sighting."""
-    emitted = read_latest(spark, f"{out}/batches", "events")
+    emitted = read_committed(spark, f"{out}/batches", "events")
     if emitted is None:
-        return spark.createDataFrame([], R.decode_pair_events(spark.createDataFrame([], SCHEMAS["receipts"])).schema)
-    return emitted.select(*R.EVENT_COLUMNS)
+        return R.decode_pair_events(spark.createDataFrame([], SCHEMAS["receipts"]))
+    return _collapse_events(emitted)
 
 
 def read_pair_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -100,26 +83,15 @@ def _best(log: DataFrame, key_col: str, order: list[str]) -> DataFrame:
     return best.select(key_col, "b.*")
 
 
-def _improvements(candidates: DataFrame, previous: DataFrame | None, key_col: str, order: list[str]) -> DataFrame:
-    """Candidates that are new, or better than the best version logged before."""
-    if previous is None:
-        return candidates
-    prev = _best(previous, key_col, order).select(key_col, F.struct(*order).alias("prev"))
-    return candidates.join(prev, key_col, "left").filter(
-        F.col("prev").isNull() | (F.struct(*order) < F.col("prev"))
-    ).drop("prev")
-
-
 def registry_handler(spark: SparkSession, root: str, out: str):
-    """Per micro-batch: log new or improved token rows, then pair rows, for pairs the registry lacks.
-
-    Pairs already in the starting registry are never offered.  A later batch
-    may hold an earlier event of a pair (an old block seen late) or an earlier
-    sighting of the same event; it then records a better version.  Each batch
-    writes its new or improved rows (``new_tokens``, ``new_pairs``) and the
-    merged best version per key (``token_log``, ``pair_log``), tokens first;
-    the next batch reads only those merged logs.  The best versions equal the
-    batch discovery job for any split or order.
+    """Per micro-batch: log the tokens, then the pairs, of the creation events that it brings.
+
+    Pairs already in the starting registry are never offered.  A batch may hold
+    an earlier event of a pair that an earlier batch logged (an old block seen
+    late), or an earlier sighting of the same event.  So the logs keep versions,
+    and the best version of each key is the registered one: it equals what the
+    batch discovery job gives, for any split or order.  A batch writes its own
+    versions only, so its cost does not grow with the history.
     """
     static = Tables(spark, root)
 
@@ -127,30 +99,17 @@ def registry_handler(spark: SparkSession, root: str, out: str):
         if is_committed(spark, out, batch_id):
             return
         attempt = new_attempt(out, batch_id)
-        previous = latest_before(spark, out, batch_id)
-        prev_pairs = None if previous is None else spark.read.parquet(f"{previous}/pair_log")
-        prev_tokens = None if previous is None else spark.read.parquet(f"{previous}/token_log")
-
         events = R.decode_pair_events(batch)
-        firsts = R.first_event_per_pair(events).join(
+        pair_rows = R.first_event_per_pair(events).join(
             static.pairs.select(F.lower("pair").alias("pair")), "pair", "left_anti"
-        )
-        pair_rows = _improvements(firsts, prev_pairs, "pair", PAIR_KEY)
-        pair_rows.write.mode("errorifexists").parquet(f"{attempt}/new_pairs")
-        pair_rows = spark.read.parquet(f"{attempt}/new_pairs")
-
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         legs = pair_rows.select(
             F.posexplode(F.array("token0", "token1")).alias("leg", "token"),
             "block_number", "tx_index", "log_index", "observed_at", "block_hash", "tx_hash",
         ).join(static.tokens.select(F.lower("token").alias("token")), "token", "left_anti")
-        token_rows = _improvements(_best(legs, "token", TOKEN_KEY), prev_tokens, "token", TOKEN_KEY)
-        token_rows.write.mode("errorifexists").parquet(f"{attempt}/new_tokens")
-        token_rows = spark.read.parquet(f"{attempt}/new_tokens")
-
-        tokens = token_rows if prev_tokens is None else _best(prev_tokens.unionByName(token_rows), "token", TOKEN_KEY)
-        pairs = pair_rows if prev_pairs is None else _best(prev_pairs.unionByName(pair_rows), "pair", PAIR_KEY)
-        tokens.write.mode("errorifexists").parquet(f"{attempt}/token_log")
-        pairs.write.mode("errorifexists").parquet(f"{attempt}/pair_log")
+        _best(legs, "token", TOKEN_KEY).write.mode("errorifexists").parquet(f"{attempt}/token_log")
+        pair_rows.write.mode("errorifexists").parquet(f"{attempt}/pair_log")
+        pair_rows.unpersist()
         mark_committed(spark, attempt)
 
     return handle
@@ -176,7 +135,7 @@ def run_registry_stream(
 def appended(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
     """Rows a registry stream appended to ``table`` ('pairs' or 'tokens') over all its batches."""
     if table == "pairs":
-        log = read_latest(spark, f"{out}/batches", "pair_log")
+        log = read_committed(spark, f"{out}/batches", "pair_log")
         if log is None:
             return spark.createDataFrame([], SCHEMAS["pairs"]).select(*R.PAIR_COLUMNS)
         best = _best(log, "pair", PAIR_KEY)
@@ -184,7 +143,7 @@ def appended(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
             "pair", "token0", "token1", F.col("observed_at").alias("start_time"),
             F.lit(None).cast("timestamp").alias("end_time"), "block_number", "block_hash", "tx_index", "tx_hash",
         )
-    log = read_latest(spark, f"{out}/batches", "token_log")
+    log = read_committed(spark, f"{out}/batches", "token_log")
     if log is None:
         return spark.createDataFrame([], SCHEMAS["tokens"]).select(*NEW_TOKEN_COLUMNS)
     best = _best(log, "token", TOKEN_KEY)

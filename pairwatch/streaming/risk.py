@@ -1,12 +1,11 @@
 """Periodic incremental risk runs over a stream of captured probes.
 
 Each run processes the probes that arrived since the last one and stops
-(``availableNow``).  A micro-batch folds its probes into two mergeable
+(``availableNow``).  A micro-batch folds its own probes into two mergeable
 per-token summaries (first verdict and greatest verdict key; first successful
-probe's taxes and gas) and writes them, with the resulting flag, tax and gas
-tables, as a snapshot named by the batch.  Merging is by min/max keys, so a
-replayed probe never counts twice and any split into runs gives the batch
-result.
+probe's taxes and gas) and writes them.  The flag, tax and gas tables are those
+summaries merged.  Merging is by min/max keys, so a replayed probe never counts
+twice and any split into runs gives the batch result.
 """
 
 from __future__ import annotations
@@ -19,41 +18,23 @@ from pairwatch.operators import risk as K
 from pairwatch.plans.common import Tables, run_dir
 from pairwatch.streaming.batches import (
     is_committed,
-    latest_before,
     mark_committed,
     new_attempt,
-    read_latest,
+    read_committed,
 )
 from pairwatch.streaming.sources import start, stream_table
 
 
-def merge_firsts(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Per token, the earlier of two first-successful-probe records."""
-    return a.unionByName(b).groupBy("token").agg(F.min("f").alias("f"))
-
-
-def risk_handler(spark: SparkSession, root: str, out: str):
+def risk_handler(spark: SparkSession, out: str):
     """The ``foreachBatch`` function of the periodic risk run."""
-    static = Tables(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_committed(spark, out, batch_id):
             return
         d = K.decode_probes(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        summary = K.verdict_summary(K.risk_verdicts(d))
-        firsts = K.first_successful(K.probe_taxes(d))
-        previous = latest_before(spark, out, batch_id)
-        if previous is not None:
-            summary = K.merge_verdict_summaries(spark.read.parquet(f"{previous}/summary"), summary)
-            firsts = merge_firsts(spark.read.parquet(f"{previous}/firsts"), firsts)
         attempt = new_attempt(out, batch_id)
-        summary.write.mode("errorifexists").parquet(f"{attempt}/summary")
-        firsts.write.mode("errorifexists").parquet(f"{attempt}/firsts")
-        summary = spark.read.parquet(f"{attempt}/summary")
-        firsts = spark.read.parquet(f"{attempt}/firsts")
-        K.apply_first_policy(static.risk_flags, summary).write.mode("errorifexists").parquet(f"{attempt}/risk_flags")
-        K.record_taxes(None, firsts).write.mode("errorifexists").parquet(f"{attempt}/token_taxes")
-        K.record_gas(None, firsts).write.mode("errorifexists").parquet(f"{attempt}/token_gas")
+        K.verdict_summary(K.risk_verdicts(d)).write.mode("errorifexists").parquet(f"{attempt}/summary")
+        K.first_successful(K.probe_taxes(d)).write.mode("errorifexists").parquet(f"{attempt}/firsts")
         mark_committed(spark, attempt)
         d.unpersist()
 
@@ -73,16 +54,21 @@ def run_risk_stream(
     With ``every`` the query keeps running on that trigger and is returned.
     """
     stream = stream_table(spark, source_root, "probe_responses", files_per_batch)
-    query = start(stream, f"{out}/checkpoint", risk_handler(spark, root, f"{out}/batches"), every)
+    query = start(stream, f"{out}/checkpoint", risk_handler(spark, f"{out}/batches"), every)
     return query if every else out
 
 
-def current_table(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
-    """The newest snapshot of ``table``; before any batch, the starting risk flags."""
-    latest = read_latest(spark, f"{out}/batches", table)
-    if latest is None and table == "risk_flags":
-        return Tables(spark, root).risk_flags
-    return latest
+def current_table(spark: SparkSession, root: str, out: str, table: str) -> DataFrame | None:
+    """``risk_flags``, ``token_taxes`` or ``token_gas`` after all probes so far; before any, the starting flags or None."""
+    flags = Tables(spark, root).risk_flags
+    if table == "risk_flags":
+        summaries = read_committed(spark, f"{out}/batches", "summary")
+        return flags if summaries is None else K.apply_first_policy(flags, K.merge_verdict_summaries(summaries))
+    firsts = read_committed(spark, f"{out}/batches", "firsts")
+    if firsts is None:
+        return None
+    firsts = firsts.groupBy("token").agg(F.min("f").alias("f"))
+    return K.record_taxes(None, firsts) if table == "token_taxes" else K.record_gas(None, firsts)
 
 
 def stream_risk_updates(spark: SparkSession, root: str) -> DataFrame:

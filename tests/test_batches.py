@@ -9,7 +9,7 @@ from pairwatch.streaming import risk as SR
 def test_replayed_batch_is_skipped_and_partial_attempt_ignored(spark, scratch, data_dir):
     root = f"{data_dir}/odd"
     out = f"{scratch}/batches"
-    handle = SR.risk_handler(spark, root, out)
+    handle = SR.risk_handler(spark, out)
     probes = read_table(spark, root, "probe_responses")
     first, second = probes.filter("probe_seq % 2 = 0"), probes.filter("probe_seq % 2 = 1")
     handle(first, 0)
