@@ -44,6 +44,14 @@ def legs_over_time(t: Tables) -> DataFrame:
     return legs.withColumn("blocked_from", F.least("token0_since", "token1_since"))
 
 
+def quotes_that_count(quotes: DataFrame, legs: DataFrame) -> DataFrame:
+    """The quotes made from the moment their pair was known until it was blocked."""
+    known = F.col("known_from").isNull() | (F.col("known_from") <= F.col("ts"))
+    free = F.col("blocked_from").isNull() | (F.col("ts") < F.col("blocked_from"))
+    times = legs.select("pair", "known_from", "blocked_from")
+    return quotes.join(times, "pair").where(known & free).select(*quotes.columns)
+
+
 def replay_ticks(spark: SparkSession, root: str) -> DataFrame:
     """The ticks a live system would have stored: each quote meets the pairs and blocks of its own moment.
 
@@ -53,11 +61,7 @@ def replay_ticks(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     legs = legs_over_time(t)
-    times = legs.select("pair", "known_from", "blocked_from")
-    counts = (F.col("known_from").isNull() | (F.col("known_from") <= F.col("ts"))) & (
-        F.col("blocked_from").isNull() | (F.col("ts") < F.col("blocked_from"))
-    )
-    quotes = Q.ok_quotes(t.quotes).join(times, "pair").where(counts).select("ts", "pair", "amount_raw")
+    quotes = quotes_that_count(Q.ok_quotes(t.quotes), legs)
     changed = Q.suppress_unchanged_first(Q.price_ok_quotes(quotes, legs))
     return Q.new_ticks(to_usdt(t, changed), Q.ticks_during(t.ticks, t.quotes)).select(*TICK_COLUMNS)
 

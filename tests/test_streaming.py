@@ -1,5 +1,7 @@
 """Each stream equals its batch job over several micro-batches, a restart, and late input."""
 
+from datetime import date, datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ import oracle
 from pairwatch.plans import discovery as D
 from pairwatch.plans import pricing as P
 from pairwatch.plans import risk as K
+from pairwatch.sources import days
+from pairwatch.sources.schemas import SCHEMAS
 from pairwatch.sources.tables import read_table
 from pairwatch.streaming import discovery as SD
 from pairwatch.streaming import pricing as SP
+from pairwatch.streaming import quotes as SQ
 from pairwatch.streaming import risk as SR
 
 
@@ -47,7 +52,65 @@ def test_change_stream_equals_batch(spark, root, scratch, late_first):
     second()
     SP.run_change_stream(spark, root, landing, out, price=True, files_per_batch=1)
     assert same_rows(SP.kept_quotes(spark, root, out), P.changed_quotes_first(spark, root))
-    assert same_rows(SP.stream_ticks(spark, out), P.record_ticks(spark, root))
+    assert same_rows(read_table(spark, out, "ticks").select(*P.TICK_COLUMNS), P.record_ticks(spark, root))
+
+
+@pytest.mark.parametrize("late_first", [False, True])
+def test_status_stream_equals_batch(spark, root, scratch, late_first):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    second = land(spark, root, "quotes", landing, "ts", late_first)
+    SQ.run_status_stream(spark, landing, out, files_per_batch=2)
+    second()
+    SQ.run_status_stream(spark, landing, out, files_per_batch=2)
+    assert same_rows(SQ.current_status(spark, out), P.quote_status(spark, root))
+    assert same_rows(SQ.current_failures(spark, out), P.failed_quotes(spark, root).select("error", "quotes"))
+
+
+def test_better_copies_lower_the_count_of_failures(spark, scratch):
+    """Made-up quotes: each fails, then the first comes again as ok and the second with a greater error text."""
+    at = datetime(2026, 11, 20, 12, tzinfo=timezone.utc)
+
+    def quotes(*rows):
+        return spark.createDataFrame(
+            [(at, pair, amounts, error) for pair, amounts, error in rows], "ts timestamp, pair string, amounts array<string>, error string"
+        )
+
+    handle = SQ.status_handler(spark, scratch)
+    counts = []
+    for i, batch in enumerate(
+        [quotes(("A", None, "late"), ("B", None, "late")), quotes(("a", ["1", "2"], None)), quotes(("b", None, "timeout"), ("c", None, "late")), quotes(("c", ["1", "0"], None), ("b", ["1", "1"], None))]
+    ):
+        handle(batch, i)
+        handle(batch, i)
+        counts.append({r.error: r.quotes for r in SQ.current_failures(spark, scratch).collect()})
+    assert counts == [{"late": 2}, {"late": 1}, {"timeout": 1, "late": 1}, {}]
+
+
+def test_only_days_that_lose_rows_are_written_anew(spark, scratch):
+    """Made-up rows over two days; a step that is repeated changes nothing."""
+    schema = SCHEMAS["ticks"]
+
+    def ticks(*rows):
+        full = [(datetime(2026, 11, day, hour, tzinfo=timezone.utc), pair, price, price, "t", "q", str(price), date(2026, 11, day)) for day, hour, pair, price in rows]
+        columns = ["ts", "pair", "price_quote", "price_usdt", "target_token", "quote_token", "amount_raw", "tick_date"]
+        return spark.createDataFrame(full, ", ".join(f"{c} {schema[c].dataType.simpleString()}" for c in columns))
+
+    def standing():
+        return sorted((r.tick_date.day, r.ts.hour, r.pair, r.price_quote) for r in days.read_days(spark, path, schema).collect())
+
+    path, same = f"{scratch}/ticks", ["tick_date", "ts", "pair", "amount_raw"]
+    first = ticks((1, 0, "a", 1.0), (1, 1, "a", 2.0), (2, 0, "a", 3.0))
+    for version in "12":
+        days.settle(spark, path, schema, version, first, first, same)
+    assert days.versions(spark, path) == {"2026-11-01": "1", "2026-11-02": "1"} and len(standing()) == 3
+    judged, wanted = ticks((1, 1, "a", 2.0), (2, 1, "b", 4.0)), ticks((2, 1, "b", 4.0))
+    for version in "34":
+        days.settle(spark, path, schema, version, judged, wanted, same)
+    assert days.versions(spark, path) == {"2026-11-01": "3", "2026-11-02": "1"}
+    assert standing() == [(1, 0, "a", 1.0), (2, 0, "a", 3.0), (2, 1, "b", 4.0)]
+    judged = ticks((1, 0, "a", 1.0))
+    days.settle(spark, path, schema, "5", judged, judged.limit(0), same)
+    assert standing() == [(2, 0, "a", 3.0), (2, 1, "b", 4.0)]
 
 
 def test_streams_read_tables_written_by_jobs(spark, data_dir, scratch):
