@@ -35,9 +35,10 @@ PERCENT = 75
 BANDS = 40
 ROWS = 4
 SAMPLES = 2048
-SKETCH_LONGS = 32
-#: Pairs at similarity 0.75 differ in 647 of the 2048 bits on average, with a deviation of 23.  This is six deviations away.
-MAX_DIFFERING_BITS = 785
+#: Two bits per sample: flips then rarely cancel out, and fewer pairs below the threshold reach the exact check.
+SKETCH_LONGS = 64
+#: Pairs at similarity 0.75 differ in 806 of the 4096 bits on average, with a deviation of 29.  This is six deviations away.
+MAX_DIFFERING_BITS = 978
 
 _SEEDS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SIGNATURE = "doc_id long, n_shingles long, set_id string, bands array<long>, sketch array<long>"
