@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -12,6 +13,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_minute_start(ts: Column) -> Column:
+    """Start of the UTC clock minute holding a timestamp."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE))
+
+
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC clock hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))

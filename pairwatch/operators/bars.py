@@ -48,6 +48,6 @@ def bar_feed(daily: DataFrame) -> DataFrame:
     )
 
 
-def close_series(feed: DataFrame, instrument: str) -> DataFrame:
-    """The close series of one instrument, as a strategy's per-bar callback sees it."""
-    return feed.filter(F.col("instrument") == instrument).select("ts", "close")
+def close_series(feed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The close series of the given instruments (column ``instrument``), as a strategy sees them bar by bar."""
+    return feed.join(instruments.select("instrument").distinct(), "instrument", "left_semi").select("instrument", "ts", "close")

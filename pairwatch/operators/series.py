@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwatch.functions.addresses import addr
@@ -86,9 +86,13 @@ def series_features(indexed: DataFrame) -> DataFrame:
         F.avg(F.when(i >= tenth, p)).alias("tenth_mean"),
         F.avg(F.when(i < head, p)).alias("head_mean"),
     )
+    return with_ratios(agg).withColumn("seconds_to_ath", seconds_between(F.col("first_ts"), F.col("ath_ts")))
+
+
+def with_ratios(agg: DataFrame) -> DataFrame:
+    """Adds what the screen works out from a series' span, high and slice statistics."""
     return (
         _with_span(agg)
-        .withColumn("seconds_to_ath", seconds_between(F.col("first_ts"), F.col("ath_ts")))
         .withColumn("dispersion", F.try_divide(F.lit(100.0) * F.col("half_var"), F.col("half_mean")))
         .withColumn(
             "dispersion_cv", F.try_divide(F.lit(100.0) * F.sqrt(F.col("half_var")), F.col("half_mean"))
@@ -98,6 +102,11 @@ def series_features(indexed: DataFrame) -> DataFrame:
     )
 
 
+def value_growth(target_first: Column, first: Column, last: Column) -> Column:
+    """The target token's last value over its first; route prices are per token0, so they fall as token1 gains."""
+    return F.when(target_first, F.try_divide(last, first)).otherwise(F.try_divide(first, last))
+
+
 def tick_counts(ticks: DataFrame) -> DataFrame:
     """Number of ticks per lower-cased pair."""
     return ticks.groupBy(addr("pair").alias("pair")).agg(F.count(F.lit(1)).alias("tick_count"))

@@ -12,6 +12,7 @@ from pairwatch.functions.amounts import is_zero_amount, scaled_double
 from pairwatch.operators import pricing as Q
 from pairwatch.operators import risk as K
 from pairwatch.operators import universe as U
+from pairwatch.operators.series import value_growth
 from pairwatch.plans.common import Tables, run_dir
 from pairwatch.plans.pools import all_pairs
 from pairwatch.plans.pricing import TICK_COLUMNS, raw_rows, to_usdt
@@ -119,7 +120,7 @@ def screen_outcomes(spark: SparkSession, root: str) -> DataFrame:
     changes = later.groupBy("pair", (F.col("token0") == F.col("target_token")).alias("target_first")).agg(
         F.count("*").alias("later_quotes"), F.min_by("price_quote", "ts").alias("first"), F.max_by("price_quote", "ts").alias("last")
     )
-    growth = F.when(F.col("target_first"), F.try_divide("last", "first")).otherwise(F.try_divide("first", "last"))
+    growth = value_growth(F.col("target_first"), F.col("first"), F.col("last"))
     return screened.join(changes, "pair", "left").select(
         "pair", "verdict", F.coalesce("later_quotes", F.lit(0)).alias("later_quotes"), growth.alias("growth")
     )
