@@ -8,6 +8,8 @@ DataFrame operations; the only shuffles are on transaction, pair and token keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,10 +170,15 @@ def enrich_token_legs(legs: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def _all_hold(*rules: Column) -> Column:
+    """Whether every rule holds; one on a missing value does not."""
+    return reduce(Column.__and__, (F.coalesce(rule, F.lit(False)) for rule in rules))
+
+
 def token_violation(token: Column, name: Column, symbol: Column) -> Column:
-    """The first registry rule a token row breaks, or null."""
+    """The first registry rule a token row breaks, or null.  A missing token is a bad address."""
     return (
-        F.when(~is_address(F.lower(token)), F.lit("bad_address"))
+        F.when(~_all_hold(is_address(F.lower(token))), F.lit("bad_address"))
         .when(F.char_length(name) > NAME_MAX, F.lit("name_too_long"))
         .when(F.char_length(symbol) > SYMBOL_MAX, F.lit("symbol_too_long"))
     )
@@ -185,13 +192,10 @@ def validate_token_records(enriched: DataFrame) -> DataFrame:
 
 
 def pair_violation(df: DataFrame) -> Column:
-    """The first address or hash rule a pair row breaks, or null."""
+    """The first address or hash rule a pair row breaks, or null.  Missing addresses and hashes are bad ones."""
     return (
-        F.when(
-            ~(is_address(F.col("pair")) & is_address(F.col("token0")) & is_address(F.col("token1"))),
-            F.lit("bad_address"),
-        )
-        .when(~(is_hash(F.col("tx_hash")) & is_hash(F.col("block_hash"))), F.lit("bad_hash"))
+        F.when(~_all_hold(*(is_address(F.col(name)) for name in ("pair", "token0", "token1"))), F.lit("bad_address"))
+        .when(~_all_hold(is_hash(F.col("tx_hash")), is_hash(F.col("block_hash"))), F.lit("bad_hash"))
         .when(F.col("token0") == F.col("token1"), F.lit("same_legs"))
     )
 

@@ -122,3 +122,14 @@ def test_resolve_abis(spark):
     assert got[address("a", 6)]["abi"] == "[3]"
     for k in (2, 3, 4, 5):
         assert got[address("a", k)]["abi"] is None and not got[address("a", k)]["from_explorer"]
+
+
+def test_missing_values_break_a_rule(spark):
+    """Made-up rows with one value missing each."""
+    whole = {"pair": address("b", 1), "token0": address("a", 1), "token1": address("a", 2), "tx_hash": tx_hash(1), "block_hash": tx_hash(2)}
+    rows = [tuple(None if name == gap else value for name, value in whole.items()) for gap in (None, *whole)]
+    pairs = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in whole))
+    got = pairs.select(R.pair_violation(pairs).alias("violation")).collect()
+    assert [r.violation for r in got] == [None, "bad_address", "bad_address", "bad_address", "bad_hash", "bad_hash"]
+    legs = spark.createDataFrame([("p", 0, None, "name", "symbol")], "pair string, leg int, token string, name string, symbol string")
+    assert [r.violation for r in R.validate_token_records(legs).collect()] == ["bad_address"]
