@@ -6,8 +6,9 @@ prices equal to the remembered one, convert with the quote asset's rate as of
 the sweep, and append what is new.
 
 Skew: one pair (the busiest quote-asset couple) may hold a large share of all
-quotes.  No step here partitions by pair alone over the quote rows:
-change suppression joins a one-row-per-pair baseline back to the rows, the
+quotes.  No step here sorts or ranks the quote rows by pair alone: tables with
+one row per pair are joined by hash (:func:`per_pair`), so a busy pair's quotes
+stream past one row, copies are ranked after a shuffle on (ts, pair), the
 previous-quote comparison works on (pair, UTC day) buckets stitched by a small
 per-day table, and rates come from a join with bucketed refresh intervals.
 """
@@ -33,11 +34,19 @@ def _ok(amounts, error):
     return amounts.isNotNull() & (F.size(amounts) >= 2) & error.isNull()
 
 
+def per_pair(table: DataFrame) -> DataFrame:
+    """Marks a table with at most a few rows per pair as the hashed side of its join with quotes.
+
+    A sort-merge join would sort all quotes of the busiest pair in one task.
+    """
+    return table.hint("shuffle_hash")
+
+
 def collapse_quotes(quotes: DataFrame) -> DataFrame:
     """One quote per (ts, lower-cased pair): an ok copy wins, then the greatest output text.
 
-    Copies are rare, so a map-side partial aggregate would sort every row for
-    almost no reduction; ranking copies after the (ts, pair) shuffle sorts once.
+    Copies are rare, so an aggregate or a ranking before the (ts, pair) shuffle
+    would sort every row for almost no reduction; ranking after it sorts once.
     """
     q = quotes.select(
         "ts",
@@ -54,7 +63,8 @@ def best_copies(quotes: DataFrame) -> DataFrame:
     rank = Window.partitionBy("ts", "pair").orderBy(
         F.desc("ok"), F.desc_nulls_last("amount_raw"), F.desc_nulls_last("error")
     )
-    return quotes.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1).drop("copy")
+    dealt = quotes.repartition("ts", "pair")
+    return dealt.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1).drop("copy")
 
 
 def quote_status(collapsed: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def raw_prices(quotes: DataFrame, legs: DataFrame) -> DataFrame:
     """Ok quotes of the pairs in ``legs`` (pricing legs of quotable active pairs), in route orientation.
 
     An ok copy always beats a failed one, so only ok rows are kept and joined
-    to the (small) legs before copies are ranked.
+    to the legs before copies are ranked.
     """
     return price_ok_quotes(ok_quotes(quotes), legs)
 
@@ -120,7 +130,9 @@ def price_ok_quotes(ok: DataFrame, legs: DataFrame) -> DataFrame:
 
     ``price_quote`` is the output amount over 1e18 whatever the tokens' decimals.
     """
-    priced = ok.join(legs.select("pair", "target_token", "quote_token", "token0"), "pair")
+    priced = ok.join(per_pair(legs.select("pair", "target_token", "quote_token", "token0")), "pair")
+    # Without this the ranking would run on the join's partitions, with a busy pair in one task.
+    priced = priced.repartition("ts", "pair")
     rank = Window.partitionBy("ts", "pair").orderBy(F.desc_nulls_last("amount_raw"))
     best = priced.withColumn("copy", F.row_number().over(rank)).filter(F.col("copy") == 1)
     return best.select(
@@ -190,7 +202,8 @@ def with_rates(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame)
     the number of quote assets, not with the number of quotes) and the rows
     join them on (quote asset, bucket) with ``start <= ts < end``.  After the
     last refresh its rate holds; before the first there is none.  USDT joins as
-    an asset whose one rate has always held.
+    an asset whose one rate has always held.  These last rates, one row per quote
+    asset, are broadcast: most rows have the same few quote assets.
     """
     assets = quote_asset_table(quote_assets)
     obs = _good_rates(rate_quotes, assets.filter(F.col("quote_symbol") != USDT))
@@ -217,7 +230,9 @@ def with_rates(rows: DataFrame, rate_quotes: DataFrame, quote_assets: DataFrame)
         & (intervals["start"] <= keyed["ts"])
         & (keyed["ts"] < intervals["end"])
     )
-    j = keyed.join(intervals, cond, "left").join(last, keyed["quote_token"] == last["lt_token"], "left")
+    j = keyed.join(intervals, cond, "left").join(
+        F.broadcast(last), keyed["quote_token"] == last["lt_token"], "left"
+    )
     rate = F.coalesce(F.col("iv_rate"), F.when(F.col("ts") >= F.col("last_ts"), F.col("last_rate")))
     return j.withColumn("rate", rate).drop(
         "_bucket", "iv_token", "start", "end", "iv_rate", "iv_bucket", "lt_token", "last_ts", "last_rate"
@@ -260,7 +275,7 @@ def unlike_remembered(raw: DataFrame, base: DataFrame) -> DataFrame:
         & (F.col("ts") > F.col("base_ts"))
         & F.col("amount_raw").eqNullSafe(F.col("base_amount"))
     )
-    return raw.join(base, "pair", "left").filter(~dropped).drop("base_ts", "base_amount")
+    return raw.join(per_pair(base), "pair", "left").filter(~dropped).drop("base_ts", "base_amount")
 
 
 def suppress_unchanged_first(raw: DataFrame) -> DataFrame:
@@ -311,7 +326,8 @@ def new_ticks(priced: DataFrame, ticks: DataFrame, day_partitioned: bool = False
     under the UTC day of its ``ts``; ``tick_date`` then joins too, so a store
     partitioned by day is pruned to the days the new ticks touch.
     """
-    rows = priced.withColumn("tick_date", utc_date(F.col("ts")))
+    # The rows may come dealt by pair; storing them sorts each task's share.
+    rows = priced.withColumn("tick_date", utc_date(F.col("ts"))).repartition("ts", "pair")
     keys = ["tick_date", "ts", "pair"] if day_partitioned else ["ts", "pair"]
     stored = ticks.select(*(["tick_date"] if day_partitioned else []), "ts", addr("pair").alias("pair"))
     fresh = rows.join(stored, keys, "left_anti")

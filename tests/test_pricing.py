@@ -187,3 +187,57 @@ def test_only_stored_ticks_of_the_quoted_time_are_scanned(spark, data_dir):
     t = Tables(spark, f"{data_dir}/odd")
     plan = P.priced_ticks(t, t.ticks)._jdf.queryExecution().sparkPlan().toString()
     assert "GreaterThanOrEqual(ts" in plan and "LessThanOrEqual(ts" in plan
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_ranked_after_the_shuffle_only(spark):
+    quotes = frame(spark, "quotes", [{"ts": T0, "pair": address("b", 1), "amounts": ["1", "2"]}])
+    plan = plan_of(Q.collapse_quotes(quotes))
+    assert plan.rindex("Sort ") < plan.rindex("Exchange ")
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans joins as for tables too large to broadcast, with every shuffle partition kept."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def busy_pair(spark):
+    """Quotes of one pair, made up for the test, and its legs."""
+    ok = raw_frame(spark, [str(i) for i in range(1, 401)]).drop("price_quote")
+    legs = spark.createDataFrame(
+        [(address("b", 1), address("a", 1), BNB, address("a", 1))], "pair string, target_token string, quote_token string, token0 string"
+    )
+    return ok, legs
+
+
+def largest_share(df):
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_busy_pair_is_ranked_by_many_tasks(spark, large_tables):
+    assert largest_share(Q.price_ok_quotes(*busy_pair(spark))) < 0.5
+
+
+def test_a_busy_pair_is_not_sorted_to_find_its_remembered_price(spark, large_tables):
+    raw = Q.price_ok_quotes(*busy_pair(spark))
+    kept_rows = Q.suppress_unchanged_first(raw)
+    assert "SortMergeJoin" not in plan_of(kept_rows)
+    assert kept_rows.count() == 400
+
+
+def test_new_ticks_of_a_busy_pair_are_stored_by_many_tasks(spark, large_tables):
+    ok, legs = busy_pair(spark)
+    priced = Q.price_ok_quotes(ok, legs).withColumn("price_usdt", F.lit(1.0)).repartition("pair")
+    stored = F.broadcast(frame(spark, "ticks", []))
+    assert largest_share(Q.new_ticks(priced, stored)) < 0.5
