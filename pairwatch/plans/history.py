@@ -50,7 +50,7 @@ def quotes_that_count(quotes: DataFrame, legs: DataFrame) -> DataFrame:
     known = F.col("known_from").isNull() | (F.col("known_from") <= F.col("ts"))
     free = F.col("blocked_from").isNull() | (F.col("ts") < F.col("blocked_from"))
     times = legs.select("pair", "known_from", "blocked_from")
-    return quotes.join(times, "pair").where(known & free).select(*quotes.columns)
+    return quotes.join(Q.per_pair(times), "pair").where(known & free).select(*quotes.columns)
 
 
 def replay_ticks(spark: SparkSession, root: str) -> DataFrame:

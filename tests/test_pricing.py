@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from builders import QUOTE_ASSETS, T0, address, frame
 from pairwatch.operators import pricing as Q
 from pairwatch.operators import universe as U
+from pairwatch.plans import history
 
 BNB = QUOTE_ASSETS[0][1]
 USDT = QUOTE_ASSETS[1][1]
@@ -241,3 +242,11 @@ def test_new_ticks_of_a_busy_pair_are_stored_by_many_tasks(spark, large_tables):
     priced = Q.price_ok_quotes(ok, legs).withColumn("price_usdt", F.lit(1.0)).repartition("pair")
     stored = F.broadcast(frame(spark, "ticks", []))
     assert largest_share(Q.new_ticks(priced, stored)) < 0.5
+
+
+def test_a_busy_pair_is_not_sorted_to_tell_which_quotes_count(spark, large_tables):
+    ok, legs = busy_pair(spark)
+    times = legs.withColumns({"known_from": F.lit(T0 + timedelta(minutes=100)), "blocked_from": F.lit(T0 + timedelta(minutes=150))})
+    counted = history.quotes_that_count(ok, times)
+    assert "SortMergeJoin" not in plan_of(counted)
+    assert counted.count() == 50
