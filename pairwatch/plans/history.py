@@ -111,12 +111,17 @@ def restate_ticks(spark: SparkSession, root: str) -> DataFrame:
     return stored.union(problems)
 
 
+def after_history(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The quotes made after the last stored tick of their pair."""
+    ended = ticks.groupBy(addr("pair").alias("pair")).agg(F.max("ts").alias("ended"))
+    return quotes.join(Q.per_pair(ended), "pair", "left").where("ended is null or ts > ended")
+
+
 def screen_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Each active pair's verdict, and how its target token changed in value after its stored history ended."""
     t = Tables(spark, root)
     screened = screen_rows(t).select("pair", "verdict")
-    ended = t.ticks.groupBy(addr("pair").alias("pair")).agg(F.max("ts").alias("ended"))
-    later = raw_rows(t).join(ended, "pair", "left").where("ended is null or ts > ended")
+    later = after_history(raw_rows(t), t.ticks)
     changes = later.groupBy("pair", (F.col("token0") == F.col("target_token")).alias("target_first")).agg(
         F.count("*").alias("later_quotes"), F.min_by("price_quote", "ts").alias("first"), F.max_by("price_quote", "ts").alias("last")
     )

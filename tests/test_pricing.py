@@ -250,3 +250,11 @@ def test_a_busy_pair_is_not_sorted_to_tell_which_quotes_count(spark, large_table
     counted = history.quotes_that_count(ok, times)
     assert "SortMergeJoin" not in plan_of(counted)
     assert counted.count() == 50
+
+
+def test_a_busy_pair_is_not_sorted_to_find_quotes_after_its_history(spark, large_tables):
+    raw = Q.price_ok_quotes(*busy_pair(spark))
+    ticks = frame(spark, "ticks", [{"ts": T0 + timedelta(minutes=299), "pair": address("b", 1)}])
+    later = history.after_history(raw, ticks)
+    assert "SortMergeJoin" not in plan_of(later)
+    assert later.count() == 100
