@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +175,10 @@ def test_polling_stream_picks_up_new_files(spark, scratch, data_dir):
     finally:
         query.stop()
     assert same_rows(SD.emitted_events(spark, f"{scratch}/events"), D.decode_pair_events(spark, root))
+
+
+def test_few_quotes_of_a_busy_pair_reach_its_state():
+    quotes = pd.DataFrame({"pair": ["busy"] * 1000 + ["idle"] * 3, "at": [*range(1000, 0, -1), 7, 8, 9]})
+    quotes["amount_raw"] = ["0" if at < 5 else str(at) for at in quotes["at"][:1000]] + ["0", None, "00"]
+    found = pd.concat(SP.earliest(iter([quotes])))
+    assert found.values.tolist() == [["busy", 5, "5"], ["idle", 7, "0"]]
