@@ -199,6 +199,17 @@ def test_benchmark_overlap_equals_brute_force(spark, texts):
     assert all(sum(s.last - s.first for s in r.spans) == r.n_hit for r in got)
 
 
+def test_comparing_sketches_is_compiled(spark):
+    rows = spark.range(4).select("id", F.array(*[F.xxhash64("id", F.lit(i)) for i in range(near_dedup.SKETCH_LONGS)]).alias("sketch"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    pairs = rows.toDF("a", "one").hint("merge").join(rows.toDF("b", "other"), F.col("a") % 2 == F.col("b") % 2)
+    pairs = pairs.where(near_dedup.alike(F.col("one"), F.col("other"))).select("a", "b")
+    assert {(r.a, r.b) for r in pairs.collect()} == {(i, i) for i in range(4)}
+    with_plan = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", with_plan)]
+    assert sizes and max(sizes) < 8000  # Java leaves larger methods uncompiled
+
+
 def test_lines(spark):
     long_line = " ".join(f"word{i}" for i in range(120))
     docs = ["Some line of five words\nother", "SOME line, of five words!\nshort", long_line, long_line.replace("word60", "new"), None]
