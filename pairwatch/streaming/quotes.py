@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pairwatch.functions.times import utc_date
 from pairwatch.operators import pricing as Q
 from pairwatch.plans.common import run_dir
-from pairwatch.sources.days import read_days, settle
+from pairwatch.sources.days import read_days, settle, versions
 from pairwatch.sources.tables import new_run_id
 from pairwatch.streaming.batches import is_committed, mark_committed, new_attempt, read_committed
 from pairwatch.streaming.sources import start, stream_table
@@ -46,9 +46,12 @@ def status_handler(spark: SparkSession, out: str):
         arrived = Q.collapse_quotes(batch).withColumn("tick_date", utc_date(F.col("ts"))).persist()
         days = [row.tick_date for row in arrived.select("tick_date").distinct().collect()]
         keys = ["tick_date", "ts", "pair"]
-        earlier = read_days(spark, table, OUTCOMES).where(F.col("tick_date").isin(days)).join(arrived.select(*keys), keys, "left_semi")
-        rivals = arrived.select(*keys, "ok", "error", "amount_raw").union(earlier.select(*keys, "ok", "error", "amount_raw"))
-        best = Q.best_copies(rivals).withColumn("copy", F.xxhash64("ok", "error", "amount_raw")).persist()
+        best = arrived.select(*keys, "ok", "error", "amount_raw")
+        # Only days that the table has can hold copies of these quotes; the others need no further shuffle.
+        if not versions(spark, table).keys().isdisjoint(map(str, days)):
+            earlier = read_days(spark, table, OUTCOMES).where(F.col("tick_date").isin(days)).join(best, keys, "left_semi")
+            best = Q.best_copies(best.union(earlier.select(*best.columns)))
+        best = best.withColumn("copy", F.xxhash64("ok", "error", "amount_raw")).persist()
         settle(spark, table, OUTCOMES, new_run_id(), best, best, [*keys, "copy"])
 
         standing = read_days(spark, table, OUTCOMES).where(F.col("tick_date").isin(days))

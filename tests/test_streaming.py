@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from pairwatch.operators import pricing as Q
 from pairwatch.plans import discovery as D
 from pairwatch.plans import pricing as P
 from pairwatch.plans import risk as K
@@ -182,3 +183,12 @@ def test_few_quotes_of_a_busy_pair_reach_its_state():
     quotes["amount_raw"] = ["0" if at < 5 else str(at) for at in quotes["at"][:1000]] + ["0", None, "00"]
     found = pd.concat(SP.earliest(iter([quotes])))
     assert found.values.tolist() == [["busy", 5, "5"], ["idle", 7, "0"]]
+
+
+def test_quotes_of_new_days_are_ranked_once(spark, data_dir, scratch, monkeypatch):
+    ranked, rank = [], Q.best_copies
+    monkeypatch.setattr(Q, "best_copies", lambda rows: ranked.append(1) or rank(rows))
+    quotes = read_table(spark, f"{data_dir}/odd", "quotes")
+    SQ.status_handler(spark, scratch)(quotes, 0)
+    assert len(ranked) == 1
+    assert same_rows(SQ.current_status(spark, scratch), P.quote_status(spark, f"{data_dir}/odd"))
