@@ -245,6 +245,40 @@ def test_every_line_with_a_tenth_of_its_words_edited_is_found(spark):
     assert [got[7 * i + 3] for i in range(len(docs))] == expected
 
 
+def word_edits(a, b):
+    """The edit distance of two lists of words."""
+    row = list(range(len(b) + 1))
+    for i, one in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (one != other))
+    return row[-1]
+
+
+def test_variants_of_a_line_are_grouped_and_runs_stored_once(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(40)]
+    lines = []
+    for i in range(60):
+        words = list(base)
+        for place in rng.sample(range(40), rng.randint(2, 5)):
+            words[place] = f"new{i}x{place}"
+        lines.append(words)
+    first = list(range(60))
+    for a, b in combinations(range(60), 2):
+        if word_edits(lines[a], lines[b]) <= 4 and first[a] != first[b]:
+            low, high = sorted((first[a], first[b]))
+            first = [low if x == high else x for x in first]
+    assert 1 < len(set(first)) < 60
+
+    stored = {}
+    keep = line_dedup.keep
+    monkeypatch.setattr(line_dedup, "keep", lambda df, name: stored.setdefault(name, set()).update(df.dtypes) or keep(df, name))
+    docs = spark.createDataFrame([(1, "\n".join(map(" ".join, lines)))], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).first().removed == [i for i in range(60) if first[i] != i]
+    assert [name for name, columns in stored.items() if any("array" in kind for _, kind in columns)] == ["line-runs"]
+
+
 def test_fingerprints(spark, texts):
     got = {r.doc_id: r for r in merkle.compare_with_edits(table(spark, texts)).collect()}
     rows = sorted((d, t or "") for d, t in ids(texts).items())
