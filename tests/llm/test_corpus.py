@@ -279,6 +279,18 @@ def test_variants_of_a_line_are_grouped_and_runs_stored_once(spark, monkeypatch)
     assert [name for name, columns in stored.items() if any("array" in kind for _, kind in columns)] == ["line-runs"]
 
 
+def test_a_line_keeps_few_more_runs_than_it_may_have_edits(spark, monkeypatch):
+    rng = random.Random(7)
+    stored = {}
+    keep = line_dedup.keep
+    monkeypatch.setattr(line_dedup, "keep", lambda df, name: stored.setdefault(name, keep(df, name)))
+    lines = [" ".join(f"w{rng.randrange(3000)}" for _ in range(63)) for _ in range(50)]
+    line_dedup.repeated_lines(table(spark, lines))
+    sizes = [len(row.runs) for row in stored["line-runs"].select("runs").collect()]
+    assert len(sizes) == 50 and min(sizes) >= 8  # seven edits cannot destroy eight runs that are clear of each other
+    assert sum(sizes) < 50 * 16
+
+
 def test_fingerprints(spark, texts):
     got = {r.doc_id: r for r in merkle.compare_with_edits(table(spark, texts)).collect()}
     rows = sorted((d, t or "") for d, t in ids(texts).items())
